@@ -68,16 +68,19 @@ def one_hot_columns(entries: Sequence[VocabularyEntry]) -> list[Column]:
     ]
 
 
-def feature_names(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None) -> list[str]:
-    """Display names of the model input: numerics, sentinel flag, then encoded categories."""
+def feature_names(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None,
+                  extra: Sequence[str] = ()) -> list[str]:
+    """Display names of the model input: numerics, sentinel flag, extra columns, encoded categories."""
     numerics = list(config.NUMERIC_FEATURES) if numerics is None else list(numerics)
-    return numerics + [config.SENTINEL_FLAG] + [e.encoded_name for e in entries]
+    return numerics + [config.SENTINEL_FLAG] + list(extra) + [e.encoded_name for e in entries]
 
 
-def feature_array(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None) -> Column:
-    """The model input as ``array<double>``: numerics, flag, one-hot entries; no scaling."""
+def feature_array(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None,
+                  extra: Sequence[str] = ()) -> Column:
+    """The model input as ``array<double>``: numerics, flag, extra columns, one-hot entries; no scaling."""
     numerics = list(config.NUMERIC_FEATURES) if numerics is None else list(numerics)
     parts = [F.col(f).cast("double") for f in numerics] + [F.col(config.SENTINEL_FLAG).cast("double")]
+    parts += [F.col(f).cast("double") for f in extra]
     parts += [F.when(F.col(e.column) == F.lit(e.value), F.lit(1.0)).otherwise(F.lit(0.0)) for e in entries]
     return F.array(*parts)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import config
-from loanrisk.operators import encode, history, order_stats, prepare, split
+from loanrisk.functions import columns
+from loanrisk.operators import drift, encode, history, order_stats, prepare, requests, split
 from loanrisk.sources import tables
-from loanrisk.workspace import fingerprint, work_dir
+from loanrisk.workspace import cached_table, fingerprint, input_signature, table_exists, work_dir
 
 KEY = config.KEY
 
@@ -76,8 +77,12 @@ def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, tables_dir)
 
 
+def _signature(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    return fingerprint(tuple(input_signature(spark, tables.table_path(tables_dir, n)) for n in names))
+
+
 def store_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{work_dir(spark)}/feature_store/{fingerprint(tables_dir)}"
+    return f"{work_dir(spark)}/feature_store/{_signature(spark, tables_dir, config.HISTORY_TABLES)}"
 
 
 def build_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,10 +95,9 @@ def build_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written feature store, building it first when it does not exist yet."""
     path = store_path(spark, tables_dir)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return build_feature_store(spark, tables_dir)
+    return spark.read.parquet(path)
 
 
 def feature_store_optional_sources(spark: SparkSession, tables_dir: str,
@@ -155,8 +159,31 @@ def application_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.application_medians(prepare.sentinel_repair(_applications(spark, tables_dir)))
 
 
+def prepared_path(spark: SparkSession, tables_dir: str) -> str:
+    return f"{work_dir(spark)}/prepared/{_signature(spark, tables_dir, ['application_train'])}"
+
+
+def write_prepared(spark: SparkSession, tables_dir: str) -> str:
+    """Prepare the applications and write the table, its medians and its manifest (overwriting)."""
+    path = prepared_path(spark, tables_dir)
+    prepared, medians = prepare.prepare_applications(_applications(spark, tables_dir))
+    spark.createDataFrame(list(medians.items()), "FEATURE string, MEDIAN double").write.mode("overwrite") \
+        .parquet(f"{path}/medians")
+    spark.createDataFrame(
+        [(config.NUMERIC_FEATURES + [config.SENTINEL_FLAG], config.CATEGORICAL_FEATURES, config.TARGET)],
+        "numeric_features array<string>, categorical_features array<string>, target string",
+    ).write.mode("overwrite").parquet(f"{path}/manifest")
+    prepared.write.mode("overwrite").parquet(f"{path}/table")
+    return path
+
+
 def prepared_applications(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, float | None]]:
-    return prepare.prepare_applications(_applications(spark, tables_dir))
+    """The prepared table and its medians, written once per input and read back afterwards."""
+    path = prepared_path(spark, tables_dir)
+    if not table_exists(spark, f"{path}/table"):
+        write_prepared(spark, tables_dir)
+    medians = {r["FEATURE"]: r["MEDIAN"] for r in spark.read.parquet(f"{path}/medians").collect()}
+    return spark.read.parquet(f"{path}/table"), medians
 
 
 def prepare_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,3 +237,136 @@ def _risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC and KS of each external score (as risk, 1 - value) against default."""
     return order_stats.auc_ks(_risk_scores(spark, tables_dir), "FEATURE", "SCORE", config.TARGET)
+
+
+# --------------------------------------------------------------- requests
+
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "score_requests")
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid scoring requests as typed rows, one per request_id."""
+    return requests.validate_requests(_deliveries(spark, tables_dir))
+
+
+def request_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid deliveries with every broken rule."""
+    return requests.request_quarantine(_deliveries(spark, tables_dir))
+
+
+def request_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined deliveries per rule and field."""
+    return requests.request_error_counts(request_quarantine(spark, tables_dir))
+
+
+def dedup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated deliveries collapsed per request_id with their count."""
+    return requests.dedup_requests(_deliveries(spark, tables_dir))
+
+
+def channel_rejection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests rejected by validation, per channel."""
+    return requests.channel_rejection_rate(_deliveries(spark, tables_dir))
+
+
+def request_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late deliveries arrive, per channel."""
+    return requests.request_lateness_profile(_deliveries(spark, tables_dir))
+
+
+def scoring_inputs(spark: SparkSession, tables_dir: str, impute: str = "zero") -> DataFrame:
+    """Valid requests prepared as the scoring service prepares them (sentinel flagged and zeroed)."""
+    median = None
+    if impute == "median":
+        median = prepared_applications(spark, tables_dir)[1].get("DAYS_EMPLOYED")
+    return requests.scoring_inputs(validate_requests(spark, tables_dir), impute, median)
+
+
+def one_hot_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded category columns of valid requests, null where the value is unseen."""
+    vocab = category_vocabulary(spark, tables_dir)
+    return encode.one_hot_long(validate_requests(spark, tables_dir), vocab)
+
+
+# ---------------------------------------------------------- prediction log
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "prediction_log")
+
+
+def expand_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed request fields of every prediction-log row."""
+    return drift.expand_prediction_log(_log(spark, tables_dir))
+
+
+def log_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision band and risk score of every logged probability."""
+    log = _log(spark, tables_dir)
+    p = F.col("probability_of_default")
+    return log.select("logged_at", "model_version", p.alias("P"), columns.decision(p).alias("DECISION"),
+                      columns.risk_score(p).alias("RISK_SCORE"))
+
+
+def log_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume, mean probability and decision mix of logged scores per model version."""
+    log = _log(spark, tables_dir)
+    band = columns.decision(F.col("probability_of_default"))
+    return log.groupBy(F.to_date("logged_at").alias("DAY"), "model_version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("N_ROWS"),
+        F.avg("probability_of_default").alias("MEAN_P"),
+        F.count_if(band == "APPROVE").cast("bigint").alias("N_APPROVE"),
+        F.count_if(band == "REVIEW").cast("bigint").alias("N_REVIEW"),
+        F.count_if(band == "REJECT").cast("bigint").alias("N_REJECT"),
+    )
+
+
+# ------------------------------------------------------------------ drift
+
+
+def drift_sample_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the prediction log holds enough rows for a drift comparison."""
+    return drift.drift_sample_gate(_log(spark, tables_dir))
+
+
+def drift_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample sizes of each feature's drift test, per side."""
+    log = _log(spark, tables_dir)
+    return drift.side_samples(prepare_applications(spark, tables_dir), drift.expand_prediction_log(log),
+                              drift.logged_keys(log))
+
+
+def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS drift test of logged requests against the prepared training table."""
+    log = _log(spark, tables_dir)
+    return drift.drift_test(prepare_applications(spark, tables_dir), drift.expand_prediction_log(log),
+                            drift.logged_keys(log))
+
+
+def raw_vs_raw_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS drift test of logged requests against the raw, uncleaned applications."""
+    log = _log(spark, tables_dir)
+    return drift.drift_test(_applications(spark, tables_dir), drift.expand_prediction_log(log), drift.logged_keys(log))
+
+
+def drift_check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS drift test of valid incoming requests against the prepared training table."""
+    return drift.drift_test(prepare_applications(spark, tables_dir), validate_requests(spark, tables_dir), None)
+
+
+def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes and flagged features of the drift check."""
+    prepared = prepare_applications(spark, tables_dir)
+    log = _log(spark, tables_dir)
+    result = drift.drift_test(prepared, drift.expand_prediction_log(log), drift.logged_keys(log))
+    return drift.drift_summary(result, prepared.count(), log.count())
+
+
+def drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift test per UTC day of logged requests."""
+    log = _log(spark, tables_dir).withColumn("DAY", F.to_date("logged_at"))
+    live = drift.expand_prediction_log(log).withColumn("DAY", F.to_date("logged_at"))
+    return drift.drift_by_group(prepare_applications(spark, tables_dir), live, "DAY",
+                                drift.logged_keys(log, ["DAY"]))

@@ -2,16 +2,19 @@
 
 The location is the shared folder named by ``spark.checkpoint.dir``, so
 written tables and bundles survive the loss of any executor and can be read
-by every node. Only in local mode, when nothing is configured, a fresh
-scratch folder is made and registered as the checkpoint folder.
+by every node. Only in local mode, when nothing is configured, a folder
+under the system temporary directory is used and registered as the
+checkpoint folder, so saved bundles are reused by later local runs.
 """
 
 from __future__ import annotations
 
+import getpass
 import hashlib
+import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -22,7 +25,8 @@ def work_dir(spark: SparkSession) -> str:
         return base.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    base = tempfile.mkdtemp(prefix="loanrisk-")
+    base = os.path.join(tempfile.gettempdir(), f"loanrisk-work-{getpass.getuser()}")
+    os.makedirs(base, exist_ok=True)
     sc.setCheckpointDir(base)
     return base
 
@@ -36,3 +40,23 @@ def fingerprint(*parts: object) -> str:
 def input_signature(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The data files behind a Parquet path, so a rewritten input gets a new name."""
     return tuple(sorted(spark.read.parquet(path).inputFiles()))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completed Parquet table exists at ``path``."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet (overwriting) and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the table at ``path``, first writing ``build()`` there when it is missing."""
+    if not table_exists(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
