@@ -182,12 +182,12 @@ def request_lateness_profile(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def scoring_inputs(valid: DataFrame, impute: str = "zero", employed_median: float | None = None) -> DataFrame:
-    """Valid requests prepared for the model the way the scoring service does it.
+def with_scoring_inputs(valid: DataFrame, impute: str = "zero", employed_median: float | None = None) -> DataFrame:
+    """Replace the numeric fields by model inputs, as the scoring service prepares them.
 
     The sentinel sets DAYS_EMPLOYED_ANOM and becomes 0 (``impute='zero'``) or
     the training median (``impute='median'``); other values pass through as
-    doubles and categories stay as sent.
+    doubles and categories stay as sent. Other columns are kept.
     """
     if impute not in ("zero", "median"):
         raise ValueError("impute must be 'zero' or 'median'")
@@ -195,15 +195,24 @@ def scoring_inputs(valid: DataFrame, impute: str = "zero", employed_median: floa
     if fill is None:
         raise ValueError("impute='median' needs the training median of DAYS_EMPLOYED")
     is_sentinel = F.col("DAYS_EMPLOYED") == config.EMPLOYMENT_SENTINEL
-    numerics = []
+    out = valid.withColumn(
+        config.SENTINEL_FLAG, F.when(is_sentinel, F.lit(1)).otherwise(F.lit(0)).cast("int")
+    )
+    out = out.withColumn(
+        "DAYS_EMPLOYED", F.when(is_sentinel, F.lit(float(fill))).otherwise(F.col("DAYS_EMPLOYED").cast("double"))
+    )
     for f in config.NUMERIC_FEATURES:
-        col = F.col(f).cast("double")
-        if f == "DAYS_EMPLOYED":
-            col = F.when(is_sentinel, F.lit(float(fill))).otherwise(col)
-        numerics.append(col.alias(f))
-    return valid.select(
+        if f != "DAYS_EMPLOYED":
+            out = out.withColumn(f, F.col(f).cast("double"))
+    return out
+
+
+def scoring_inputs(valid: DataFrame, impute: str = "zero", employed_median: float | None = None) -> DataFrame:
+    """Valid requests prepared for the model: numerics, sentinel flag and categories as sent."""
+    prepared = with_scoring_inputs(valid, impute, employed_median)
+    return prepared.select(
         "request_id",
-        *numerics,
-        F.when(is_sentinel, F.lit(1)).otherwise(F.lit(0)).cast("int").alias(config.SENTINEL_FLAG),
-        *[F.col(c) for c in config.CATEGORICAL_FEATURES],
+        *config.NUMERIC_FEATURES,
+        config.SENTINEL_FLAG,
+        *config.CATEGORICAL_FEATURES,
     )

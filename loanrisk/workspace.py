@@ -43,10 +43,14 @@ def input_signature(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table exists at ``path``."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+    """Whether a completed Parquet table (batch ``_SUCCESS`` or streaming sink log) exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for marker in ("_SUCCESS", "_spark_metadata"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{marker}")
+        if p.getFileSystem(conf).exists(p):
+            return True
+    return False
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
