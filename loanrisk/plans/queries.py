@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanrisk import config
 from loanrisk.functions import columns
-from loanrisk.operators import drift, encode, history, order_stats, prepare, requests, split
+from loanrisk.operators import approx, drift, encode, history, order_stats, prepare, requests, split
 from loanrisk.sources import tables
 from loanrisk.workspace import cached_table, fingerprint, input_signature, table_exists, work_dir
 
@@ -370,3 +370,57 @@ def drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = drift.expand_prediction_log(log).withColumn("DAY", F.to_date("logged_at"))
     return drift.drift_by_group(prepare_applications(spark, tables_dir), live, "DAY",
                                 drift.logged_keys(log, ["DAY"]))
+
+
+def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift check of the log with exact two-sample KS p-values where both samples are small.
+
+    Features whose samples both have at most ``EXACT_MAX_N`` values get the
+    exact p-value (METHOD 'exact'); larger samples keep the asymptotic one.
+    """
+    from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
+
+    result = drift_check(spark, tables_dir)
+    small = (F.col("N_TRAIN") <= EXACT_MAX_N) & (F.col("N_LIVE") <= EXACT_MAX_N) & F.col("KS_STATISTIC").isNotNull()
+    exact = exact_ks_pvalue(F.col("KS_STATISTIC"), F.col("N_TRAIN"), F.col("N_LIVE"))
+    p = F.when(small, exact).otherwise(F.col("P_VALUE"))
+    return result.select(
+        "FEATURE",
+        "N_TRAIN",
+        "N_LIVE",
+        "KS_STATISTIC",
+        p.alias("P_VALUE"),
+        F.when(small, F.lit("exact")).otherwise(F.lit("asymptotic")).alias("METHOD"),
+        columns.drift_status(p).alias("STATUS"),
+    )
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_application_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch median of each numeric application feature after the sentinel repair."""
+    repaired = prepare.sentinel_repair(_applications(spark, tables_dir))
+    return approx.approx_medians(prepare.feature_values(repaired))
+
+
+def approx_distinct_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct applicants sending requests, per channel and overall."""
+    return approx.approx_distinct_applicants(_deliveries(spark, tables_dir))
+
+
+def approx_score_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and KS of each external score from scores binned on a fixed grid."""
+    return approx.binned_auc_ks(_risk_scores(spark, tables_dir), "FEATURE", "SCORE", config.TARGET)
+
+
+def approx_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift check of the log against the prepared table from quantile sketches."""
+    log = _log(spark, tables_dir)
+    n_live = log.count()
+    if n_live < config.DRIFT_MIN_ROWS:
+        return spark.createDataFrame([], drift.DRIFT_SCHEMA)
+    train_long = prepare.feature_values(prepare_applications(spark, tables_dir))
+    live_long = prepare.feature_values(drift.expand_prediction_log(log))
+    ks = approx.sketch_ks(train_long, live_long).join(drift.logged_keys(log), "FEATURE")
+    return drift.with_pvalue(ks).select(*drift.DRIFT_COLUMNS)
