@@ -12,6 +12,7 @@ holding a large share of the rows, from landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +34,19 @@ def _count_present(marker: str, col: str) -> Column:
 
 @dataclass(frozen=True)
 class HistorySource:
-    """How one history table feeds the feature store."""
+    """How one history table feeds the feature store.
+
+    ``spec`` builds the (output name, aggregate) pairs; it is called when a
+    plan is built, since columns need an active Spark session.
+    """
 
     name: str
     marker: str
-    aggregates: tuple[tuple[str, Column], ...]
+    spec: Callable[[], list[tuple[str, Column]]]
+
+    @property
+    def aggregates(self) -> list[tuple[str, Column]]:
+        return self.spec()
 
     def features(self, rows: DataFrame) -> DataFrame:
         """Group this table's projected rows by applicant."""
@@ -126,7 +135,7 @@ def card_rows(cards: DataFrame) -> DataFrame:
 BUREAU = HistorySource(
     "bureau",
     "_in_bureau",
-    (
+    lambda: [
         ("BUREAU_COUNT", _count_present("_in_bureau", "_b_id")),
         ("BUREAU_ACTIVE_COUNT", F.sum("_b_active").cast("bigint")),
         ("BUREAU_DAYS_CREDIT_MEAN", F.avg("_b_days")),
@@ -135,47 +144,47 @@ BUREAU = HistorySource(
         ("BUREAU_CREDIT_DAY_OVERDUE_MAX", F.max("_b_overdue_days")),
         ("BUREAU_CREDIT_SUM_OVERDUE_MEAN", F.avg("_b_overdue_sum")),
         ("BUREAU_BALANCE_DPD_RATE_MEAN", F.avg("_b_rate")),
-    ),
+    ],
 )
 PREVIOUS = HistorySource(
     "previous_application",
     "_in_prev",
-    (
+    lambda: [
         ("PREV_APP_COUNT", _count_present("_in_prev", "_p_id")),
         ("PREV_APP_APPROVED_RATE", F.avg("_p_approved")),
         ("PREV_APP_REFUSED_RATE", F.avg("_p_refused")),
         ("PREV_APP_AMT_CREDIT_MEAN", F.avg("_p_credit")),
         ("PREV_APP_AMT_ANNUITY_MEAN", F.avg("_p_annuity")),
         ("PREV_APP_DAYS_DECISION_MEAN", F.avg("_p_days")),
-    ),
+    ],
 )
 POS_CASH = HistorySource(
     "pos_cash_balance",
     "_in_pos",
-    (
+    lambda: [
         ("POS_CASH_COUNT", _count_present("_in_pos", "_pos_id")),
         ("POS_CASH_DPD_MEAN", F.avg("_pos_dpd")),
         ("POS_CASH_DPD_DEF_MEAN", F.avg("_pos_dpd_def")),
-    ),
+    ],
 )
 INSTALLMENTS = HistorySource(
     "installments_payments",
     "_in_inst",
-    (
+    lambda: [
         ("INSTALLMENTS_COUNT", _count_present("_in_inst", "_inst_id")),
         ("INSTALLMENTS_LATE_RATE", F.avg("_inst_late")),
         ("INSTALLMENTS_PAYMENT_DIFF_MEAN", F.avg("_inst_diff")),
-    ),
+    ],
 )
 CARDS = HistorySource(
     "credit_card_balance",
     "_in_cc",
-    (
+    lambda: [
         ("CC_COUNT", _count_present("_in_cc", "_cc_id")),
         ("CC_BALANCE_MEAN", F.avg("_cc_balance")),
         ("CC_UTILIZATION_MEAN", F.avg("_cc_util")),
         ("CC_DPD_MEAN", F.avg("_cc_dpd")),
-    ),
+    ],
 )
 
 
