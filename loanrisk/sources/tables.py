@@ -122,9 +122,18 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
+SPARK_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def spark_schema(name: str) -> T.StructType:
     """Declared schema of a table as a Spark ``StructType``."""
-    return T._parse_datatype_string(", ".join(f"{c} {t}" for c, t in TABLE_SCHEMAS[name]))
+    return T.StructType([T.StructField(c, SPARK_TYPES[t], True) for c, t in TABLE_SCHEMAS[name]])
 
 
 def _typed(df: DataFrame, name: str, columns: list[tuple[str, str]]) -> DataFrame:
@@ -188,7 +197,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
     cleaned = raw.select(
         *[
-            F.when(F.array_contains(tokens, F.trim(F.col(c))) | F.col(c).isNull(), None)
+            F.when(F.array_contains(tokens, F.col(c)) | F.col(c).isNull(), None)
             .otherwise(F.col(c))
             .alias(c)
             for c, _ in cols
