@@ -159,8 +159,8 @@ def score_frame(spark: SparkSession, frame: DataFrame, bundle: model.ModelBundle
     )
 
 
-def _valid_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = q.validate_requests(spark, tables_dir)
+def _valid_inputs(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> DataFrame:
+    valid = q.validate_requests(spark, tables_dir) if valid is None else valid
     inputs = requests.scoring_inputs(valid)
     return inputs.join(valid.select("request_id", "SK_ID_CURR"), "request_id")
 
@@ -196,8 +196,9 @@ def top_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
                             .alias("TOP_REASONS"))
 
 
-def _request_scores(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle, path: str) -> DataFrame:
-    return score_frame(spark, _valid_inputs(spark, tables_dir), bundle, path, ["request_id", "SK_ID_CURR"])
+def _request_scores(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle, path: str,
+                    valid: DataFrame | None = None) -> DataFrame:
+    return score_frame(spark, _valid_inputs(spark, tables_dir, valid), bundle, path, ["request_id", "SK_ID_CURR"])
 
 
 def _log_rows(valid: DataFrame, scores: DataFrame, version: str) -> DataFrame:
@@ -225,13 +226,14 @@ def score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = (out_dir or f"{work_dir(spark)}/scoring/{fingerprint(tables_dir)}").rstrip("/")
     bundle, path = ensure_bundle(spark, tables_dir)
     tables.write_table(q.request_quarantine(spark, tables_dir), f"{out}/quarantine")
-    scores = _request_scores(spark, tables_dir, bundle, path)
+    valid = materialize(q.validate_requests(spark, tables_dir), f"{out}/valid")
+    scores = _request_scores(spark, tables_dir, bundle, path, valid)
     tables.write_table(scores.drop("_contrib"), f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
     run_id = uuid.uuid4().hex
     log_path = f"{out}/prediction_log"
     try:
-        rows = _log_rows(q.validate_requests(spark, tables_dir), written, bundle.version)
+        rows = _log_rows(valid, written, bundle.version)
         rows.withColumn("run_id", F.lit(run_id)).withColumn("log_date", F.to_date("logged_at")) \
             .write.mode("append").partitionBy("log_date").parquet(log_path)
         appended = spark.read.parquet(log_path).where(F.col("run_id") == run_id).select(
