@@ -309,7 +309,7 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle, _ = ensure_bundle(spark, tables_dir)
     copy_path = f"{work_dir(spark)}/roundtrip/{uuid.uuid4().hex}"
     model.save_bundle(bundle, copy_path)
-    reloaded = model.load_bundle(spark, copy_path)
+    reloaded = model.load_bundle(spark.newSession(), copy_path)
     rows = _validation_rows(spark, tables_dir, bundle)
     before = model.positive_probability(bundle.model, rows).select(KEY, F.col("P").alias("P_BEFORE"))
     rows_after = _validation_rows(spark, tables_dir, reloaded)

@@ -8,7 +8,9 @@ session's shared working folder (see :mod:`loanrisk.workspace`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import config
@@ -18,6 +20,7 @@ from loanrisk.sources import tables
 from loanrisk.workspace import cached_table, fingerprint, input_signature, table_exists, work_dir
 
 KEY = config.KEY
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- history
@@ -86,9 +89,16 @@ def store_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def build_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the feature store, overwrite it in the working folder and return the stored table."""
+    """Build the feature store, overwrite it in the working folder and return the stored table.
+
+    The applicant count is observed during the write itself and reported
+    with the feature count.
+    """
     path = store_path(spark, tables_dir)
-    tables.write_table(_store(spark, tables_dir), path)
+    store = _store(spark, tables_dir)
+    obs = Observation("feature_store")
+    tables.write_table(store.observe(obs, F.count(F.lit(1)).alias("n_applicants")), path)
+    log.info("feature store: %d applicants, %d features", obs.get["n_applicants"], len(store.columns) - 1)
     return spark.read.parquet(path)
 
 
@@ -167,6 +177,10 @@ def write_prepared(spark: SparkSession, tables_dir: str) -> str:
     """Prepare the applications and write the table, its medians and its manifest (overwriting)."""
     path = prepared_path(spark, tables_dir)
     prepared, medians = prepare.prepare_applications(_applications(spark, tables_dir))
+    obs = Observation("prepared")
+    prepared = prepared.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.avg(F.col(config.TARGET).cast("double")).alias("rate")
+    )
     spark.createDataFrame(list(medians.items()), "FEATURE string, MEDIAN double").write.mode("overwrite") \
         .parquet(f"{path}/medians")
     spark.createDataFrame(
@@ -174,6 +188,7 @@ def write_prepared(spark: SparkSession, tables_dir: str) -> str:
         "numeric_features array<string>, categorical_features array<string>, target string",
     ).write.mode("overwrite").parquet(f"{path}/manifest")
     prepared.write.mode("overwrite").parquet(f"{path}/table")
+    log.info("prepared applications: %d rows, default rate %.4f", obs.get["rows"], obs.get["rate"] or 0.0)
     return path
 
 
