@@ -72,23 +72,26 @@ def _shapley_weight(s: int, d: int) -> float:
     return math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d)
 
 
-def _leaf_contributions(z: np.ndarray) -> np.ndarray:
-    """Contribution factors (2^k patterns, k features) of one leaf, before multiplying by v."""
-    k = len(z)
-    out = np.zeros((2 ** k, k))
-    for pattern in range(2 ** k):
-        o = np.array([(pattern >> j) & 1 for j in range(k)], dtype=float)
-        for i in range(k):
-            others = [j for j in range(k) if j != i]
-            total = 0.0
-            for size in range(len(others) + 1):
-                w = _shapley_weight(size, k)
-                for subset in itertools.combinations(others, size):
-                    term = w
-                    for j in others:
-                        term *= o[j] if j in subset else z[j]
-                    total += term
-            out[pattern, i] = (o[i] - z[i]) * total
+def pattern_contributions(z: np.ndarray) -> np.ndarray:
+    """Contribution factors (leaves, 2^k patterns, k features) of leaves with k path features, before v.
+
+    ``z`` is (leaves, k). For pattern bits ``o`` and feature ``i`` the factor
+    is ``(o_i - z_i) * sum_S w(|S|) prod_{j in S} o_j prod_{j not in S, j != i} z_j``.
+    """
+    n_leaves, k = z.shape
+    patterns = ((np.arange(2 ** k)[:, None] >> np.arange(k)[None, :]) & 1).astype(float)
+    out = np.zeros((n_leaves, 2 ** k, k))
+    for i in range(k):
+        others = [j for j in range(k) if j != i]
+        total = np.zeros((n_leaves, 2 ** k))
+        for size in range(len(others) + 1):
+            w = _shapley_weight(size, k)
+            for subset in itertools.combinations(others, size):
+                rest = [j for j in others if j not in subset]
+                o_part = patterns[:, list(subset)].prod(axis=1) if subset else np.ones(2 ** k)
+                z_part = z[:, rest].prod(axis=1) if rest else np.ones(n_leaves)
+                total += w * z_part[:, None] * o_part[None, :]
+        out[:, :, i] = (patterns[None, :, i] - z[:, i][:, None]) * total
     return out
 
 
@@ -128,30 +131,37 @@ def build_leaf_table(nodes: pd.DataFrame, tree_weights: Sequence[float], n_featu
         lo = np.array([it[1] for it in items], dtype=float).reshape(len(items), k)
         hi = np.array([it[2] for it in items], dtype=float).reshape(len(items), k)
         v = np.array([it[4] for it in items], dtype=float)
-        contrib = np.stack([_leaf_contributions(it[3]) * it[4] for it in items]).reshape(len(items), 2 ** k, k)
+        z = np.array([it[3] for it in items], dtype=float).reshape(len(items), k)
+        contrib = pattern_contributions(z) * v[:, None, None]
         groups[k] = (feat, lo, hi, contrib)
         values[k] = v
     return LeafTable(n_features, base, groups, values)
 
 
 def contributions(table: LeafTable, x: np.ndarray) -> np.ndarray:
-    """Shapley contributions (rows x features) of a dense input block."""
+    """Shapley contributions (rows x features) of a dense input block.
+
+    Per chunk of leaves: gather each row's values of the leaves' path
+    features, turn them into pattern indices, look the contributions up and
+    add them to their features with one matrix product against a 0/1
+    (leaf feature slot -> input feature) map.
+    """
     n = x.shape[0]
     out = np.zeros((n, table.n_features))
-    rows = np.arange(n)[:, None]
     for k, (feat, lo, hi, contrib) in table.groups.items():
         if k == 0:
             continue
         weights = 1 << np.arange(k)
         for start in range(0, feat.shape[0], LEAF_CHUNK):
             f = feat[start:start + LEAF_CHUNK]
+            leaves = f.shape[0]
             vals = x[:, f]
             inside = (vals > lo[start:start + LEAF_CHUNK]) & (vals <= hi[start:start + LEAF_CHUNK])
-            pattern = (inside * weights).sum(axis=2)
-            picked = contrib[start:start + LEAF_CHUNK][np.arange(f.shape[0])[None, :], pattern]
-            flat_f = np.broadcast_to(f, picked.shape).reshape(n, -1)
-            flat_c = picked.reshape(n, -1)
-            np.add.at(out, (np.broadcast_to(rows, flat_f.shape), flat_f), flat_c)
+            pattern = inside.astype(np.int64) @ weights
+            picked = contrib[start:start + LEAF_CHUNK][np.arange(leaves)[None, :], pattern]
+            to_feature = np.zeros((leaves * k, table.n_features))
+            to_feature[np.arange(leaves * k), f.reshape(-1)] = 1.0
+            out += picked.reshape(n, leaves * k) @ to_feature
     return out
 
 

@@ -74,9 +74,21 @@ def parse_payload(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
 
 
+def with_parsed(deliveries: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``_req``, the payload parsed once per row.
+
+    The struct comes out of a generator (``inline`` of a one-element array):
+    a filter on it cannot be pushed below the generator, so the optimizer
+    never inlines the JSON parse into each of the many rule expressions.
+    """
+    return deliveries.select(
+        "*", F.inline(F.array(F.struct(parse_payload(F.col(payload_col)).alias("_req"))))
+    )
+
+
 def with_validation(deliveries: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_req`` (parsed struct) and ``ERRORS`` (sorted failures, empty when valid)."""
-    parsed = deliveries.withColumn("_req", parse_payload(F.col(payload_col)))
+    parsed = with_parsed(deliveries, payload_col)
     text = F.ltrim(F.col(payload_col))
     malformed = (
         F.col(payload_col).isNull()
