@@ -107,14 +107,29 @@ def row_ranks(
     value_col: str,
     tie_cols: Sequence[str],
     ranges: int = DEFAULT_RANGES,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """1-based rank of each row within its group by (value, ties), plus the group size.
 
-    Adds ``_rank`` and ``_group_size``.
+    Adds ``_rank`` and ``_group_size``. The rank is the number of rows with a
+    smaller value in the group (from running sums over distinct values) plus
+    the row's rank among rows with the same value, ordered by the first tie
+    column (numeric) and then the others. Both steps use range-split running
+    sums, so neither a large group nor a heavily repeated value is sorted in
+    one task.
     """
+    g = list(group_cols)
+    ties = list(tie_cols)
+    counts = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    below = running_totals(counts, g, value_col, ["_n"], ranges=ranges, single_task_rows=single_task_rows).select(
+        *g, value_col, (F.col("cum__n") - F.col("_n")).alias("_below"), F.col("total__n").alias("_group_size")
+    )
     counted = df.withColumn("_one", F.lit(1).cast("bigint"))
-    out = running_totals(counted, group_cols, value_col, ["_one"], tie_cols, ranges)
-    return out.withColumnRenamed("cum__one", "_rank").withColumnRenamed("total__one", "_group_size").drop("_one")
+    within = running_totals(counted, g + [value_col], ties[0], ["_one"], ties[1:], ranges, single_task_rows)
+    ranked = within.join(below, g + [value_col])
+    return ranked.withColumn("_rank", F.col("_below") + F.col("cum__one")).drop(
+        "_one", "cum__one", "total__one", "_below"
+    )
 
 
 def exact_medians(long_values: DataFrame, group_col: str = "FEATURE", value_col: str = "VALUE",

@@ -105,3 +105,15 @@ def test_ntile_sizes_differ_by_at_most_one(spark):
     tiles = ranked.select(order_stats.ntile_of_rank(F.col("_rank"), F.col("_group_size"), 10).alias("t"))
     sizes = sorted(r["count"] for r in tiles.groupBy("t").count().collect())
     assert sizes == [2] * 7 + [3] * 3
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10_000_000])
+def test_row_ranks_with_a_heavily_repeated_value(spark, single_task_rows):
+    rows = [(k % 2, k, 0.5 if k % 3 else float(k % 7)) for k in range(300)]
+    df = spark.createDataFrame(rows, "g int, k bigint, v double")
+    ranked = order_stats.row_ranks(df, ["g"], "v", ["k"], ranges=4, single_task_rows=single_task_rows)
+    got = {(r["g"], r["k"]): (r["_rank"], r["_group_size"]) for r in ranked.collect()}
+    for grp in (0, 1):
+        members = sorted((v, k) for g, k, v in rows if g == grp)
+        for rank, (_, k) in enumerate(members, start=1):
+            assert got[(grp, k)] == (rank, len(members))
