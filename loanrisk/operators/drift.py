@@ -76,7 +76,7 @@ def side_samples(train: DataFrame, live: DataFrame, live_keys: DataFrame | None,
 
 def ks_against_reference(train_long: DataFrame, live_long: DataFrame, group_cols: Sequence[str] = ()
                          ) -> DataFrame:
-    """Exact two-sample KS of each live group against the reference, per feature.
+    """Exact two-sample KS of each live group against the training sample, per feature.
 
     ``train_long`` is ``(FEATURE, VALUE)``; ``live_long`` is
     ``(*group_cols, FEATURE, VALUE)``; nulls are dropped here. Returns

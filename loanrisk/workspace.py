@@ -43,14 +43,22 @@ def input_signature(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table (batch ``_SUCCESS`` or streaming sink log) exists at ``path``."""
+    """Whether a Parquet table with committed data exists at ``path``.
+
+    A batch write leaves ``_SUCCESS``, a streaming file sink its
+    ``_spark_metadata`` log, and a dynamic partition overwrite committed
+    partition folders; uncommitted work stays under ``_temporary``.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return False
     for marker in ("_SUCCESS", "_spark_metadata"):
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{marker}")
-        if p.getFileSystem(conf).exists(p):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{marker}")):
             return True
-    return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(root))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

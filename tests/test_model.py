@@ -76,10 +76,10 @@ def test_stream_scoring_equals_batch(spark, trained, tmp_path):
     shutil.copy(Path(tables_dir) / "score_requests.parquet", landing / "score_requests.parquet")
     out = tempfile.mkdtemp(prefix="stream-score-")
     source = jobs.request_stream(spark, str(landing))
-    jobs.run_available(jobs.scored_stream(source, request_scorer(spark, bundle, path)), f"{out}/sink", f"{out}/ck",
-                       "score_test")
+    jobs.scoring_job(source, request_scorer(spark, bundle, path), f"{out}/sink", f"{out}/log", f"{out}/ck")
     streamed = spark.read.parquet(f"{out}/sink").select("request_id", "probability_of_default", "decision")
     batch = modeling.score_frame(spark, modeling._valid_inputs(spark, tables_dir), bundle, path,
                                  ["request_id"]).select("request_id", "probability_of_default", "decision")
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.count() == q.validate_requests(spark, tables_dir).count()
+    assert spark.read.parquet(f"{out}/log").count() == streamed.count()
