@@ -16,6 +16,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk import __version__
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared working folder of this session."""
@@ -32,8 +34,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fingerprint(*parts: object) -> str:
-    """A short stable name for a combination of inputs and settings."""
-    text = "\x1f".join(repr(p) for p in parts)
+    """A short stable name for a combination of inputs and settings.
+
+    The library version is part of every name, so tables and bundles written
+    by another version are never reused.
+    """
+    text = "\x1f".join(repr(p) for p in (__version__, *parts))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
