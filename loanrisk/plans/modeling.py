@@ -345,3 +345,33 @@ def score_requests_with_history(spark: SparkSession, tables_dir: str) -> DataFra
     scored = score_frame(spark, filled, bundle, path, ["request_id", "SK_ID_CURR", "USED_CREDIT_HISTORY"])
     return scored.select("request_id", "SK_ID_CURR", *SCORE_COLUMNS, F.col("USED_CREDIT_HISTORY")
                          .alias("used_credit_history"))
+
+
+# ------------------------------------------------------------- explanation
+
+
+def shap_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each model input moves the validation applicants' scores.
+
+    One row per model input: MEAN_ABS_CONTRIBUTION (mean absolute Shapley
+    value in log-odds), MEAN_CONTRIBUTION (mean signed value) and N_ROWS,
+    over the held-out validation part. The signed means plus the base value
+    add up to the mean log-odds of the part.
+    """
+    bundle, path = ensure_bundle(spark, tables_dir)
+    table = leaf_table(spark, path, bundle)
+    explained = explain.explain(_validation_rows(spark, tables_dir, bundle), table)
+    names = F.array(*[F.lit(n) for n in bundle.feature_names])
+    long = explained.select(F.posexplode("CONTRIBUTIONS").alias("POSITION", "_c"))
+    return long.groupBy("POSITION").agg(
+        F.avg(F.abs("_c")).alias("MEAN_ABS_CONTRIBUTION"),
+        F.avg("_c").alias("MEAN_CONTRIBUTION"),
+        F.count(F.lit(1)).cast("bigint").alias("N_ROWS"),
+    ).select(
+        names[F.col("POSITION")].alias("FEATURE"),
+        F.col("POSITION").cast("int").alias("POSITION"),
+        "MEAN_ABS_CONTRIBUTION",
+        "MEAN_CONTRIBUTION",
+        "N_ROWS",
+        F.lit(table.base_value).alias("BASE_VALUE"),
+    )

@@ -83,3 +83,14 @@ def test_stream_scoring_equals_batch(spark, trained, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.count() == q.validate_requests(spark, tables_dir).count()
     assert spark.read.parquet(f"{out}/log").count() == streamed.count()
+
+
+def test_feature_importance_adds_up(spark, trained, monkeypatch):
+    tables_dir, bundle, path = trained
+    monkeypatch.setattr(modeling, "ensure_bundle", lambda *a, **k: (bundle, path))
+    rows = modeling.shap_feature_importance(spark, tables_dir).collect()
+    assert len(rows) == len(bundle.feature_names)
+    assert all(r["MEAN_ABS_CONTRIBUTION"] >= abs(r["MEAN_CONTRIBUTION"]) - 1e-12 for r in rows)
+    scored = model.positive_probability(bundle.model, modeling._validation_rows(spark, tables_dir, bundle)).collect()
+    mean_logit = sum(math.log(r["P"] / (1 - r["P"])) for r in scored) / len(scored)
+    assert rows[0]["BASE_VALUE"] + sum(r["MEAN_CONTRIBUTION"] for r in rows) == pytest.approx(mean_logit, abs=1e-6)
