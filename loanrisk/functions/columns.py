@@ -19,6 +19,11 @@ def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def decision(p: Column, approve_below: float = config.APPROVE_BELOW,
              review_below: float = config.REVIEW_BELOW) -> Column:
     """Decision band of an unrounded probability; null stays null."""

@@ -234,7 +234,7 @@ def score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     log_path = f"{out}/prediction_log"
     try:
         rows = _log_rows(valid, written, bundle.version)
-        rows.withColumn("run_id", F.lit(run_id)).withColumn("log_date", F.to_date("logged_at")) \
+        rows.withColumn("run_id", F.lit(run_id)).withColumn("log_date", columns.utc_date(F.col("logged_at"))) \
             .write.mode("append").partitionBy("log_date").parquet(log_path)
         appended = spark.read.parquet(log_path).where(F.col("run_id") == run_id).select(
             "logged_at", "model_version", "request_id", "features_json", "probability_of_default"

@@ -329,7 +329,7 @@ def log_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily volume, mean probability and decision mix of logged scores per model version."""
     log = _log(spark, tables_dir)
     band = columns.decision(F.col("probability_of_default"))
-    return log.groupBy(F.to_date("logged_at").alias("DAY"), "model_version").agg(
+    return log.groupBy(columns.utc_date(F.col("logged_at")).alias("DAY"), "model_version").agg(
         F.count(F.lit(1)).cast("bigint").alias("N_ROWS"),
         F.avg("probability_of_default").alias("MEAN_P"),
         F.count_if(band == "APPROVE").cast("bigint").alias("N_APPROVE"),
@@ -381,8 +381,8 @@ def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift test per UTC day of logged requests."""
-    log = _log(spark, tables_dir).withColumn("DAY", F.to_date("logged_at"))
-    live = drift.expand_prediction_log(log).withColumn("DAY", F.to_date("logged_at"))
+    log = _log(spark, tables_dir).withColumn("DAY", columns.utc_date(F.col("logged_at")))
+    live = drift.expand_prediction_log(log).withColumn("DAY", columns.utc_date(F.col("logged_at")))
     return drift.drift_by_group(prepare_applications(spark, tables_dir), live, "DAY",
                                 drift.logged_keys(log, ["DAY"]))
 

@@ -117,3 +117,16 @@ def test_row_ranks_with_a_heavily_repeated_value(spark, single_task_rows):
         members = sorted((v, k) for g, k, v in rows if g == grp)
         for rank, (_, k) in enumerate(members, start=1):
             assert got[(grp, k)] == (rank, len(members))
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        moment = dt.datetime(2026, 9, 2, 6, 30, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(moment,)], "t timestamp")
+        assert df.select(columns.utc_date(F.col("t"))).collect()[0][0] == dt.date(2026, 9, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
