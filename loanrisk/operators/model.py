@@ -40,6 +40,7 @@ class ModelBundle:
     numerics: list[str]
     metrics: dict = field(default_factory=dict)
     extra: list[str] = field(default_factory=list)
+    path: str = ""
 
     @property
     def feature_names(self) -> list[str]:
@@ -192,7 +193,7 @@ def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     entries = encode.vocabulary_entries(vocab, manifest["categorical_features"])
     medians = {r["FEATURE"]: r["MEDIAN"] for r in spark.read.parquet(f"{path}/medians").collect()}
     metrics = spark.read.parquet(f"{path}/metrics").collect()[0].asDict()
-    return ModelBundle(model, entries, medians, numerics, metrics, list(manifest["extra_features"] or []))
+    return ModelBundle(model, entries, medians, numerics, metrics, list(manifest["extra_features"] or []), path)
 
 
 def append_run(metrics: DataFrame, runs_path: str) -> None:

@@ -19,7 +19,7 @@ from loanrisk.functions import columns
 from loanrisk.operators import encode, explain, model, order_stats, prepare, requests, split
 from loanrisk.plans import queries as q
 from loanrisk.sources import tables
-from loanrisk.workspace import fingerprint, input_signature, materialize, work_dir
+from loanrisk.workspace import fingerprint, input_signature, materialize, table_exists, work_dir
 
 KEY = config.KEY
 STORE_NUMERICS = config.HISTORY_FEATURES
@@ -92,7 +92,7 @@ def ensure_bundle(spark: SparkSession, tables_dir: str, with_history: bool = Fal
         frame, medians = q.prepared_applications(spark, tables_dir)
         extra = []
     entries = encode.vocabulary_entries(encode.category_vocabulary(frame))
-    parts = split.stratified_split(frame)
+    parts = materialize(split.stratified_split(frame), f"{path}/split")
     run = model.train_and_evaluate(frame, parts, entries, medians, params=params, extra=extra)
     model.save_bundle(run.bundle, path)
     model.append_run(run.metrics.withColumn("BUNDLE", F.lit(path)), _runs_path(spark))
@@ -269,9 +269,16 @@ def score_applicant_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- validation
 
 
+def _split_of(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -> DataFrame:
+    """The train/validation split the bundle was trained with (recomputed when not saved with it)."""
+    if bundle.path and table_exists(spark, f"{bundle.path}/split"):
+        return spark.read.parquet(f"{bundle.path}/split")
+    return split.stratified_split(q.prepare_applications(spark, tables_dir))
+
+
 def _validation_rows(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -> DataFrame:
     prepared = q.prepare_applications(spark, tables_dir)
-    parts = split.stratified_split(prepared).where(F.col("PART") == "validation").select(KEY)
+    parts = _split_of(spark, tables_dir, bundle).where(F.col("PART") == "validation").select(KEY)
     return prepared.join(parts, KEY).select(KEY, config.TARGET, bundle.features().alias("FEATURES"))
 
 
