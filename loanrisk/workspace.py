@@ -71,10 +71,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet (overwriting) and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read the table at ``path``, first writing ``build()`` there when it is missing."""
-    if not table_exists(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
