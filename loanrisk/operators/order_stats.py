@@ -30,7 +30,7 @@ def running_totals(
     count_cols: Sequence[str],
     order_cols: Sequence[str] = (),
     ranges: int = DEFAULT_RANGES,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``count_cols`` in ascending ``value_col`` order.
 
@@ -40,9 +40,12 @@ def running_totals(
     ``cum_c`` (running sum, this row included) and ``total_c`` (group total).
 
     The row count of the largest group is measured first (one small job);
-    when it is at most ``single_task_rows`` a plain window per group is used,
-    otherwise the groups are split into value ranges.
+    when it is at most ``single_task_rows`` (default ``SINGLE_TASK_ROWS``) a
+    plain window per group is used, otherwise the groups are split into
+    value ranges.
     """
+    if single_task_rows is None:
+        single_task_rows = SINGLE_TASK_ROWS
     g = list(group_cols)
     if not g:
         raise ValueError("running_totals needs at least one group column")
@@ -107,7 +110,7 @@ def row_ranks(
     value_col: str,
     tie_cols: Sequence[str],
     ranges: int = DEFAULT_RANGES,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """1-based rank of each row within its group by (value, ties), plus the group size.
 
