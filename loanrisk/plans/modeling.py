@@ -159,9 +159,10 @@ def score_frame(spark: SparkSession, frame: DataFrame, bundle: model.ModelBundle
     )
 
 
-def _valid_inputs(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> DataFrame:
+def _valid_inputs(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None,
+                  impute: str = "zero", employed_median: float | None = None) -> DataFrame:
     valid = q.validate_requests(spark, tables_dir) if valid is None else valid
-    inputs = requests.scoring_inputs(valid)
+    inputs = requests.scoring_inputs(valid, impute, employed_median)
     return inputs.join(valid.select("request_id", "SK_ID_CURR"), "request_id")
 
 
@@ -258,6 +259,20 @@ def append_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests(spark, tables_dir)[1]
 
 
+def score_requests_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every valid request with the not-employed sentinel set to the training median instead of 0.
+
+    The same model and rules as ``score_requests_batch``, with the other
+    preparation the scoring service offers; comparing both shows how much
+    the imputation choice moves decisions. Nothing is written or logged.
+    """
+    bundle, path = ensure_bundle(spark, tables_dir)
+    median = bundle.medians.get("DAYS_EMPLOYED")
+    inputs = _valid_inputs(spark, tables_dir, impute="median", employed_median=median)
+    scored = score_frame(spark, inputs, bundle, path, ["request_id", "SK_ID_CURR"])
+    return scored.select("request_id", "SK_ID_CURR", *SCORE_COLUMNS)
+
+
 def score_applicant_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every prepared applicant with the saved model."""
     bundle, path = ensure_bundle(spark, tables_dir)

@@ -94,3 +94,16 @@ def test_feature_importance_adds_up(spark, trained, monkeypatch):
     scored = model.positive_probability(bundle.model, modeling._validation_rows(spark, tables_dir, bundle)).collect()
     mean_logit = sum(math.log(r["P"] / (1 - r["P"])) for r in scored) / len(scored)
     assert rows[0]["BASE_VALUE"] + sum(r["MEAN_CONTRIBUTION"] for r in rows) == pytest.approx(mean_logit, abs=1e-6)
+
+
+def test_median_imputation_changes_only_sentinel_requests(spark, trained, monkeypatch):
+    tables_dir, bundle, path = trained
+    monkeypatch.setattr(modeling, "ensure_bundle", lambda *a, **k: (bundle, path))
+    zero = {r["request_id"]: r["probability_of_default"] for r in modeling.score_frame(
+        spark, modeling._valid_inputs(spark, tables_dir), bundle, path, ["request_id"]).collect()}
+    median = {r["request_id"]: r["probability_of_default"]
+              for r in modeling.score_requests_median_impute(spark, tables_dir).collect()}
+    sentinel = {r["request_id"] for r in q.validate_requests(spark, tables_dir)
+                .where(F.col("DAYS_EMPLOYED") == 365243).select("request_id").collect()}
+    assert set(zero) == set(median) and sentinel
+    assert all(zero[k] == median[k] for k in zero if k not in sentinel)
