@@ -392,6 +392,7 @@ def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str) -> Data
 
     Features whose samples both have at most ``EXACT_MAX_N`` values get the
     exact p-value (METHOD 'exact'); larger samples keep the asymptotic one.
+    P_VALUE_ASYMPTOTIC shows the series value next to it for comparison.
     """
     from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
 
@@ -407,6 +408,7 @@ def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str) -> Data
         p.alias("P_VALUE"),
         F.when(small, F.lit("exact")).otherwise(F.lit("asymptotic")).alias("METHOD"),
         columns.drift_status(p).alias("STATUS"),
+        F.col("P_VALUE").alias("P_VALUE_ASYMPTOTIC"),
     )
 
 
