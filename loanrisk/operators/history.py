@@ -238,8 +238,8 @@ def feature_store(
         for name, expr in source.aggregates
     ]
     aggregates += [
-        F.coalesce(F.max("_in_bureau"), F.lit(0)).cast("int").alias("HAS_BUREAU_HISTORY"),
-        F.coalesce(F.max("_in_prev"), F.lit(0)).cast("int").alias("HAS_PREVIOUS_APPLICATION"),
+        F.coalesce(F.max(BUREAU.marker), F.lit(0)).cast("int").alias("HAS_BUREAU_HISTORY"),
+        F.coalesce(F.max(PREVIOUS.marker), F.lit(0)).cast("int").alias("HAS_PREVIOUS_APPLICATION"),
     ]
     return rows.groupBy(KEY).agg(*aggregates).select(*config.STORE_COLUMNS)
 
