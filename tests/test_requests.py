@@ -138,3 +138,14 @@ def test_rules_match_an_independent_statement_on_every_delivery(spark, folder):
     mismatches = [(r["payload"], list(r["ERRORS"]), _python_errors(r["payload"]))
                   for r in got if list(r["ERRORS"]) != _python_errors(r["payload"])]
     assert not mismatches, mismatches[:3]
+
+
+def test_error_counts_match_independent_rules(spark):
+    from collections import Counter
+
+    deliveries = tables.read_table(spark, data_dir("sf0.01"), "score_requests")
+    quarantine = requests.request_quarantine(deliveries)
+    got = {r["ERROR"]: r["N_DELIVERIES"] for r in requests.request_error_counts(quarantine).collect()}
+    distinct = {(r["request_id"], r["received_at"]): r["payload"] for r in deliveries.collect()}
+    expected = Counter(e for p in distinct.values() for e in set(_python_errors(p)))
+    assert got == dict(expected)

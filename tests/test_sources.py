@@ -47,3 +47,24 @@ def test_parquet_nan_becomes_null_and_is_counted(spark, tmp_path):
     nan_rows.write.parquet(str(tmp_path / "pos_cash_balance.parquet"))
     got = tables.read_table(spark, str(tmp_path), "pos_cash_balance").collect()[0]
     assert got["SK_DPD"] is None and got["SK_DPD_DEF"] == 1.0
+
+
+def test_ingest_counts_match_arrow(spark):
+    import os
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from loanrisk.sources.ingest import INGEST_SCHEMAS, ingest_tables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    report = {r["TABLE_NAME"]: r for r in ingest_tables(spark, folder, out, list(INGEST_SCHEMAS)).collect()}
+    for name, cols in INGEST_SCHEMAS.items():
+        table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+        nans = sum(pc.sum(pc.is_nan(table[c])).as_py() or 0 for c, t in cols if t == "double")
+        assert report[name]["N_ROWS"] == table.num_rows
+        assert report[name]["N_NAN_TO_NULL"] == nans
+        written = spark.read.parquet(os.path.join(out, f"{name}.parquet"))
+        assert written.count() == table.num_rows
