@@ -149,3 +149,18 @@ def test_error_counts_match_independent_rules(spark):
     distinct = {(r["request_id"], r["received_at"]): r["payload"] for r in deliveries.collect()}
     expected = Counter(e for p in distinct.values() for e in set(_python_errors(p)))
     assert got == dict(expected)
+
+
+def test_channel_rejection_matches_independent_rules(spark):
+    from collections import defaultdict
+
+    deliveries = tables.read_table(spark, data_dir("odd"), "score_requests")
+    got = {r["channel"]: (r["N_REQUESTS"], r["N_REJECTED"]) for r in requests.channel_rejection_rate(deliveries).collect()}
+    valid_any = defaultdict(bool)
+    for r in deliveries.collect():
+        valid_any[(r["channel"], r["request_id"])] |= not _python_errors(r["payload"])
+    expected = defaultdict(lambda: [0, 0])
+    for (channel, _), ok in valid_any.items():
+        expected[channel][0] += 1
+        expected[channel][1] += 0 if ok else 1
+    assert got == {c: tuple(v) for c, v in expected.items()}
