@@ -164,3 +164,26 @@ def test_channel_rejection_matches_independent_rules(spark):
         expected[channel][0] += 1
         expected[channel][1] += 0 if ok else 1
     assert got == {c: tuple(v) for c, v in expected.items()}
+
+
+def test_valid_requests_typed_like_an_independent_parse(spark):
+    deliveries = tables.read_table(spark, data_dir("sf0.01"), "score_requests").collect()
+    earliest = {}
+    for r in sorted(deliveries, key=lambda r: r["received_at"]):
+        if not _python_errors(r["payload"]) and r["request_id"] not in earliest:
+            earliest[r["request_id"]] = r
+    rows = requests.validate_requests(tables.read_table(spark, data_dir("sf0.01"), "score_requests")).collect()
+    assert {r["request_id"] for r in rows} == set(earliest)
+    ints = {"DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_ID_PUBLISH", "DAYS_LAST_PHONE_CHANGE", "CNT_CHILDREN"}
+    for r in rows:
+        source = earliest[r["request_id"]]
+        assert r["received_at"] == source["received_at"] and r["SK_ID_CURR"] == source["SK_ID_CURR"]
+        parsed = json.loads(source["payload"])
+        for field in VALID:
+            value = parsed[field]
+            if field in ints:
+                assert r[field] == int(float(value)), field
+            elif isinstance(VALID[field], str):
+                assert r[field] == value, field
+            else:
+                assert r[field] == float(value), field
