@@ -16,6 +16,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
         self._tables = 0
+        self._kept: dict[int, str] = {}
 
     def path(self, name: str) -> str:
         """A path in this run's folder that no earlier table has."""
@@ -26,4 +27,11 @@ class Scratch:
         """Write ``df`` and return the written table."""
         path = self.path(name)
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._kept[id(table)] = path
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table that ``keep`` returned, once nothing will read it again."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._kept.pop(id(table)))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
