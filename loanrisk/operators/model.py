@@ -10,7 +10,6 @@ row is appended to a model-runs table.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -22,13 +21,10 @@ from loanrisk import config
 from loanrisk.functions.columns import round4
 from loanrisk.operators import encode
 from loanrisk.operators.order_stats import auc_ks
+from loanrisk.workspace import table_exists
 
 KEY = config.KEY
 
-# Rows per partition of the training set; fewer, larger partitions keep the
-# per-iteration overhead of boosting low.
-TRAIN_ROWS_PER_PARTITION = 250_000
-
 
 @dataclass
 class ModelBundle:
@@ -64,12 +60,14 @@ def positive_probability(model: GBTClassificationModel, df: DataFrame, features_
 
 
 def train_gbt(train: DataFrame, pos_weight: float, params: dict | None = None,
-              features_col: str = "FEATURES") -> GBTClassificationModel:
-    """Fit the boosted trees on rows holding the input array and TARGET; defaulters weigh ``pos_weight``."""
+              features_col: str = "FEATURES", partitions: int | None = None) -> GBTClassificationModel:
+    """Fit the boosted trees on rows holding the input array and TARGET; defaulters weigh ``pos_weight``.
+
+    The rows are spread over ``partitions``, by default as many as the cluster runs tasks at once.
+    """
     p = dict(config.GBT_PARAMS)
     p.update(params or {})
-    n = train.count()
-    parts = max(1, math.ceil(n / TRAIN_ROWS_PER_PARTITION))
+    parts = partitions or train.sparkSession.sparkContext.defaultParallelism
     data = train.select(
         array_to_vector(F.col(features_col)).alias("_vec"),
         F.col(config.TARGET).cast("double").alias("_label"),
@@ -177,11 +175,8 @@ def save_bundle(bundle: ModelBundle, path: str) -> None:
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path.rstrip('/')}/manifest").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    """Whether a complete bundle is saved at ``path``; its manifest is written last."""
+    return table_exists(spark, f"{path.rstrip('/')}/manifest")
 
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:

@@ -1,12 +1,11 @@
 """Exact order statistics at scale: running sums, medians, ranks, AUC and KS.
 
 A window partitioned only by a feature or a class would put every value of
-that group in one task. Instead, :func:`running_totals` splits each group
-into ranges of its values (boundaries from an approximate quantile sketch,
-which only has to balance the ranges, not be exact), totals each range,
-turns those small totals into offsets, and runs the window within
-``(group, range)``. The result is exact; the work per task is bounded by the
-size of a range rather than the size of the group.
+that group in one task. Instead, :func:`running_totals` range-partitions the
+rows by group, value and tie columns, writes them with the number of the
+partition they fell in, totals each partition, turns those small totals into
+offsets, and runs the window within ``(group, partition)``. The same plan runs
+at every size, and a value that many rows share is split like any other.
 """
 
 from __future__ import annotations
@@ -16,11 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 256
-
-# Largest group (in rows) that one task may sort on its own. Larger groups
-# are split into value ranges first.
-SINGLE_TASK_ROWS = 2_000_000
+from loanrisk.workspace import materialize, new_path
 
 
 def running_totals(
@@ -29,8 +24,6 @@ def running_totals(
     value_col: str,
     count_cols: Sequence[str],
     order_cols: Sequence[str] = (),
-    ranges: int = DEFAULT_RANGES,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``count_cols`` in ascending ``value_col`` order.
 
@@ -38,51 +31,14 @@ def running_totals(
     ordered by ``order_cols``; pre-aggregate to one row per value when ties
     must move together. For each count column ``c`` the result has
     ``cum_c`` (running sum, this row included) and ``total_c`` (group total).
-
-    The row count of the largest group is measured first (one small job);
-    when it is at most ``single_task_rows`` (default ``SINGLE_TASK_ROWS``) a
-    plain window per group is used, otherwise the groups are split into
-    value ranges.
     """
-    if single_task_rows is None:
-        single_task_rows = SINGLE_TASK_ROWS
-    g = list(group_cols)
+    g, order = list(group_cols), [value_col, *order_cols]
     if not g:
         raise ValueError("running_totals needs at least one group column")
-    largest = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).collect()[0][0] or 0
-    if largest <= single_task_rows:
-        upto = (
-            Window.partitionBy(*g)
-            .orderBy(F.col(value_col), *[F.col(c) for c in order_cols])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        whole = Window.partitionBy(*g)
-        return df.select(
-            *df.columns,
-            *[F.sum(c).over(upto).alias(f"cum_{c}") for c in count_cols],
-            *[F.sum(c).over(whole).alias(f"total_{c}") for c in count_cols],
-        )
-    return _running_totals_by_range(df, g, value_col, count_cols, order_cols, ranges)
+    ranged = df.repartitionByRange(*g, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, new_path(df.sparkSession, "ranges"))
 
-
-def _running_totals_by_range(
-    df: DataFrame,
-    g: list[str],
-    value_col: str,
-    count_cols: Sequence[str],
-    order_cols: Sequence[str],
-    ranges: int,
-) -> DataFrame:
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(*g).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), probs, 10000).alias("_bounds")
-    )
-    value = F.col(value_col).cast("double")
-    tagged = df.join(bounds, g, "left").withColumn(
-        "_range", F.greatest(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
-    ).drop("_bounds")
-
-    totals = tagged.groupBy(*g, "_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in count_cols])
+    totals = ranged.groupBy(*g, "_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in count_cols])
     before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
     offsets = totals.select(
@@ -92,51 +48,25 @@ def _running_totals_by_range(
         *[F.sum(f"_rt_{c}").over(whole).alias(f"total_{c}") for c in count_cols],
     )
     upto = (
-        Window.partitionBy(*g, "_range")
-        .orderBy(F.col(value_col), *[F.col(c) for c in order_cols])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(*g, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = tagged.join(offsets, g + ["_range"])
-    return joined.select(
+    return ranged.join(offsets, g + ["_range"]).select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(upto)).alias(f"cum_{c}") for c in count_cols],
         *[F.col(f"total_{c}") for c in count_cols],
     )
 
 
-def row_ranks(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    tie_cols: Sequence[str],
-    ranges: int = DEFAULT_RANGES,
-    single_task_rows: int | None = None,
-) -> DataFrame:
+def row_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols: Sequence[str]) -> DataFrame:
     """1-based rank of each row within its group by (value, ties), plus the group size.
 
-    Adds ``_rank`` and ``_group_size``. The rank is the number of rows with a
-    smaller value in the group (from running sums over distinct values) plus
-    the row's rank among rows with the same value, ordered by the first tie
-    column (numeric) and then the others. Both steps use range-split running
-    sums, so neither a large group nor a heavily repeated value is sorted in
-    one task.
+    Adds ``_rank`` and ``_group_size``.
     """
-    g = list(group_cols)
-    ties = list(tie_cols)
-    counts = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    below = running_totals(counts, g, value_col, ["_n"], ranges=ranges, single_task_rows=single_task_rows).select(
-        *g, value_col, (F.col("cum__n") - F.col("_n")).alias("_below"), F.col("total__n").alias("_group_size")
-    )
-    counted = df.withColumn("_one", F.lit(1).cast("bigint"))
-    within = running_totals(counted, g + [value_col], ties[0], ["_one"], ties[1:], ranges, single_task_rows)
-    ranked = within.join(below, g + [value_col])
-    return ranked.withColumn("_rank", F.col("_below") + F.col("cum__one")).drop(
-        "_one", "cum__one", "total__one", "_below"
-    )
+    counted = running_totals(df.withColumn("_one", F.lit(1).cast("bigint")), group_cols, value_col, ["_one"], tie_cols)
+    return counted.withColumnsRenamed({"cum__one": "_rank", "total__one": "_group_size"}).drop("_one")
 
 
-def exact_medians(long_values: DataFrame, group_col: str = "FEATURE", value_col: str = "VALUE",
-                  ranges: int = DEFAULT_RANGES) -> DataFrame:
+def exact_medians(long_values: DataFrame, group_col: str = "FEATURE", value_col: str = "VALUE") -> DataFrame:
     """Exact median of the non-null values of each group.
 
     Returns ``group_col, MEDIAN, N_VALUES``; an even count averages the two
@@ -147,7 +77,7 @@ def exact_medians(long_values: DataFrame, group_col: str = "FEATURE", value_col:
         .groupBy(group_col, value_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    cum = running_totals(counts, [group_col], value_col, ["_n"], ranges=ranges)
+    cum = running_totals(counts, [group_col], value_col, ["_n"])
     n = F.col("total__n")
     k_lo = F.floor((n + 1) / 2)
     k_hi = F.floor(n / 2) + 1
@@ -163,13 +93,13 @@ def exact_medians(long_values: DataFrame, group_col: str = "FEATURE", value_col:
     )
 
 
-def auc_ks(scored: DataFrame, group_col: str, score_col: str, label_col: str,
-           ranges: int = DEFAULT_RANGES) -> DataFrame:
+def auc_ks(scored: DataFrame, group_col: str, score_col: str, label_col: str) -> DataFrame:
     """ROC AUC (ties count half) and KS separation per group.
 
     ``scored`` has one row per observation with a non-null score and a 0/1
-    label. Returns ``group_col, N_POS, N_NEG, AUC, KS``. Scores are first
-    counted per distinct value so tied scores move together.
+    label. Returns ``group_col, N_POS, N_NEG, AUC, KS``; AUC and KS are null if
+    one class is absent. Scores are first counted per distinct value so tied
+    scores move together.
     """
     counts = (
         scored.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
@@ -179,20 +109,20 @@ def auc_ks(scored: DataFrame, group_col: str, score_col: str, label_col: str,
             F.count_if(F.col(label_col) == 0).alias("_neg"),
         )
     )
-    cum = running_totals(counts, [group_col], score_col, ["_pos", "_neg"], ranges=ranges)
+    cum = running_totals(counts, [group_col], score_col, ["_pos", "_neg"])
     p = F.col("total__pos").cast("double")
     n = F.col("total__neg").cast("double")
     below_neg = F.col("cum__neg") - F.col("_neg")
     return cum.groupBy(group_col).agg(
         F.max("total__pos").cast("bigint").alias("N_POS"),
         F.max("total__neg").cast("bigint").alias("N_NEG"),
-        (F.sum(F.col("_pos") * (below_neg + F.col("_neg") / 2.0)) / F.max(p * n)).alias("AUC"),
-        F.max(F.abs(F.col("cum__pos") / p - F.col("cum__neg") / n)).alias("KS"),
+        (F.sum(F.col("_pos") * (below_neg + F.col("_neg") / 2.0)) / F.nullif(F.max(p * n), F.lit(0.0))).alias("AUC"),
+        F.max(F.abs(F.try_divide("cum__pos", p) - F.try_divide("cum__neg", n))).alias("KS"),
     )
 
 
 def two_sample_ks(long_values: DataFrame, group_cols: Sequence[str], side_col: str, value_col: str,
-                  side_a: str, side_b: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+                  side_a: str, side_b: str) -> DataFrame:
     """Two-sample KS statistic per group between ``side_a`` and ``side_b``.
 
     Returns ``group_cols, N_A, N_B, KS`` for groups where both sides have
@@ -203,7 +133,7 @@ def two_sample_ks(long_values: DataFrame, group_cols: Sequence[str], side_col: s
         F.count_if(F.col(side_col) == side_a).alias("_a"),
         F.count_if(F.col(side_col) == side_b).alias("_b"),
     )
-    cum = running_totals(counts, g, value_col, ["_a", "_b"], ranges=ranges)
+    cum = running_totals(counts, g, value_col, ["_a", "_b"])
     na = F.col("total__a").cast("double")
     nb = F.col("total__b").cast("double")
     return (
@@ -211,7 +141,7 @@ def two_sample_ks(long_values: DataFrame, group_cols: Sequence[str], side_col: s
         .agg(
             F.max("total__a").cast("bigint").alias("N_A"),
             F.max("total__b").cast("bigint").alias("N_B"),
-            F.max(F.abs(F.col("cum__a") / na - F.col("cum__b") / nb)).alias("KS"),
+            F.max(F.abs(F.try_divide("cum__a", na) - F.try_divide("cum__b", nb))).alias("KS"),
         )
         .where((F.col("N_A") > 0) & (F.col("N_B") > 0))
     )

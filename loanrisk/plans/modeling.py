@@ -47,7 +47,7 @@ def _bundle_path(spark: SparkSession, tables_dir: str, with_history: bool, param
 
 def applications_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared applications with their store features and cold-start flags (flags never null)."""
-    prepared = q.prepare_applications(spark, tables_dir)
+    prepared = q.prepared_table(spark, tables_dir)
     store = q.stored_feature_store(spark, tables_dir)
     joined = prepared.join(store, KEY, "left")
     return joined.select(
@@ -78,13 +78,11 @@ def _history_training_frame(spark: SparkSession, tables_dir: str) -> tuple[DataF
 # ----------------------------------------------------------------- bundles
 
 
-def ensure_bundle(spark: SparkSession, tables_dir: str, with_history: bool = False,
-                  params: dict | None = None) -> tuple[model.ModelBundle, str]:
-    """Load the saved bundle for this input and settings, training and saving it when absent."""
+def train_bundle(spark: SparkSession, tables_dir: str, with_history: bool = False,
+                 params: dict | None = None) -> tuple[model.ModelBundle, str]:
+    """Train on the present input, record the run and save the bundle; returns the fitted model's own bundle."""
     params = dict(params or {})
     path = _bundle_path(spark, tables_dir, with_history, params)
-    if model.bundle_exists(spark, path):
-        return model.load_bundle(spark, path), path
     if with_history:
         frame, medians = _history_training_frame(spark, tables_dir)
         extra = STORE_NUMERICS + STORE_FLAGS
@@ -94,8 +92,18 @@ def ensure_bundle(spark: SparkSession, tables_dir: str, with_history: bool = Fal
     entries = encode.vocabulary_entries(encode.category_vocabulary(frame))
     parts = materialize(split.stratified_split(frame), f"{path}/split")
     run = model.train_and_evaluate(frame, parts, entries, medians, params=params, extra=extra)
-    model.save_bundle(run.bundle, path)
+    run.bundle.path = path
     model.append_run(run.metrics.withColumn("BUNDLE", F.lit(path)), _runs_path(spark))
+    model.save_bundle(run.bundle, path)
+    return run.bundle, path
+
+
+def ensure_bundle(spark: SparkSession, tables_dir: str, with_history: bool = False,
+                  params: dict | None = None) -> tuple[model.ModelBundle, str]:
+    """The saved bundle for this input and settings, trained and saved first when absent."""
+    path = _bundle_path(spark, tables_dir, with_history, dict(params or {}))
+    if not model.bundle_exists(spark, path):
+        train_bundle(spark, tables_dir, with_history, params)
     return model.load_bundle(spark, path), path
 
 
@@ -110,14 +118,14 @@ def _metrics_row(spark: SparkSession, bundle: model.ModelBundle) -> DataFrame:
 
 
 def train_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (or reuse) the default classifier and return its run's metrics row."""
-    bundle, _ = ensure_bundle(spark, tables_dir)
+    """Train the default classifier, record the run and return its metrics row."""
+    bundle, _ = train_bundle(spark, tables_dir)
     return _metrics_row(spark, bundle)
 
 
 def train_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (or reuse) the classifier with credit-history features and return its metrics row."""
-    bundle, _ = ensure_bundle(spark, tables_dir, with_history=True)
+    """Train the classifier with credit-history features, record the run and return its metrics row."""
+    bundle, _ = train_bundle(spark, tables_dir, with_history=True)
     return _metrics_row(spark, bundle)
 
 
@@ -162,8 +170,7 @@ def score_frame(spark: SparkSession, frame: DataFrame, bundle: model.ModelBundle
 def _valid_inputs(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None,
                   impute: str = "zero", employed_median: float | None = None) -> DataFrame:
     valid = q.validate_requests(spark, tables_dir) if valid is None else valid
-    inputs = requests.scoring_inputs(valid, impute, employed_median)
-    return inputs.join(valid.select("request_id", "SK_ID_CURR"), "request_id")
+    return requests.with_scoring_inputs(valid, impute, employed_median)
 
 
 def probability_of_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +283,7 @@ def score_requests_median_impute(spark: SparkSession, tables_dir: str) -> DataFr
 def score_applicant_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every prepared applicant with the saved model."""
     bundle, path = ensure_bundle(spark, tables_dir)
-    prepared = q.prepare_applications(spark, tables_dir)
+    prepared = q.prepared_table(spark, tables_dir)
     scored = score_frame(spark, prepared, bundle, path, [KEY])
     return scored.select(KEY, *SCORE_COLUMNS)
 
@@ -288,11 +295,11 @@ def _split_of(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -
     """The train/validation split the bundle was trained with (recomputed when not saved with it)."""
     if bundle.path and table_exists(spark, f"{bundle.path}/split"):
         return spark.read.parquet(f"{bundle.path}/split")
-    return split.stratified_split(q.prepare_applications(spark, tables_dir))
+    return split.stratified_split(q.prepared_table(spark, tables_dir))
 
 
 def _validation_rows(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -> DataFrame:
-    prepared = q.prepare_applications(spark, tables_dir)
+    prepared = q.prepared_table(spark, tables_dir)
     parts = _split_of(spark, tables_dir, bundle).where(F.col("PART") == "validation").select(KEY)
     return prepared.join(parts, KEY).select(KEY, config.TARGET, bundle.features().alias("FEATURES"))
 
@@ -326,9 +333,9 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probabilities of the validation part before and after saving and reloading the bundle."""
-    bundle, _ = ensure_bundle(spark, tables_dir)
+def model_bundle_roundtrip(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """Probabilities of the validation part by a newly fitted model and by its saved and reloaded bundle."""
+    bundle, _ = train_bundle(spark, tables_dir, params=params)
     copy_path = f"{work_dir(spark)}/roundtrip/{uuid.uuid4().hex}"
     model.save_bundle(bundle, copy_path)
     reloaded = model.load_bundle(spark.newSession(), copy_path)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from loanrisk import config
 from loanrisk.functions import columns
+from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
 from loanrisk.operators import approx, drift, encode, history, order_stats, prepare, requests, split
 from loanrisk.sources import tables
-from loanrisk.workspace import fingerprint, input_signature, table_exists, work_dir
+from loanrisk.workspace import fingerprint, input_signature, materialize, new_path, table_exists, work_dir
 
 KEY = config.KEY
 log = logging.getLogger(__name__)
@@ -202,23 +203,28 @@ def prepared_applications(spark: SparkSession, tables_dir: str) -> tuple[DataFra
 
 
 def prepare_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned application table: sentinel repaired, median and 'Unknown' fills."""
+    """Clean the applications anew (sentinel repaired, median and 'Unknown' fills) and overwrite the prepared table."""
+    return spark.read.parquet(f"{write_prepared(spark, tables_dir)}/table")
+
+
+def prepared_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared table of the present input, written first if it isn't there."""
     return prepared_applications(spark, tables_dir)[0]
 
 
 def processed_table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and default rate of the prepared application table."""
-    return prepare.processed_table_summary(prepare_applications(spark, tables_dir))
+    return prepare.processed_table_summary(prepared_table(spark, tables_dir))
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct values of each categorical feature and their encoded names."""
-    return encode.category_vocabulary(prepare_applications(spark, tables_dir))
+    return encode.category_vocabulary(prepared_table(spark, tables_dir))
 
 
 def default_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate per value of each categorical feature."""
-    return encode.default_rate_by_category(prepare_applications(spark, tables_dir))
+    return encode.default_rate_by_category(prepared_table(spark, tables_dir))
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +236,7 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """80/20 train/validation assignment with exact per-class sizes."""
-    return split.stratified_split(prepare_applications(spark, tables_dir))
+    return split.stratified_split(prepared_table(spark, tables_dir))
 
 
 def class_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,14 +355,14 @@ def drift_sample_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drift_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample sizes of each feature's drift test, per side."""
     log = _log(spark, tables_dir)
-    return drift.side_samples(prepare_applications(spark, tables_dir), drift.expand_prediction_log(log),
+    return drift.side_samples(prepared_table(spark, tables_dir), drift.expand_prediction_log(log),
                               drift.logged_keys(log))
 
 
 def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KS drift test of logged requests against the prepared training table."""
     log = _log(spark, tables_dir)
-    return drift.drift_test(prepare_applications(spark, tables_dir), drift.expand_prediction_log(log),
+    return drift.drift_test(prepared_table(spark, tables_dir), drift.expand_prediction_log(log),
                             drift.logged_keys(log))
 
 
@@ -368,12 +374,12 @@ def raw_vs_raw_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KS drift test of valid incoming requests against the prepared training table."""
-    return drift.drift_test(prepare_applications(spark, tables_dir), validate_requests(spark, tables_dir), None)
+    return drift.drift_test(prepared_table(spark, tables_dir), validate_requests(spark, tables_dir), None)
 
 
 def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes and flagged features of the drift check."""
-    prepared = prepare_applications(spark, tables_dir)
+    prepared = prepared_table(spark, tables_dir)
     log = _log(spark, tables_dir)
     result = drift.drift_test(prepared, drift.expand_prediction_log(log), drift.logged_keys(log))
     return drift.drift_summary(result, prepared.count(), log.count())
@@ -383,33 +389,27 @@ def drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift test per UTC day of logged requests."""
     log = _log(spark, tables_dir).withColumn("DAY", columns.utc_date(F.col("logged_at")))
     live = drift.expand_prediction_log(log).withColumn("DAY", columns.utc_date(F.col("logged_at")))
-    return drift.drift_by_group(prepare_applications(spark, tables_dir), live, "DAY",
+    return drift.drift_by_group(prepared_table(spark, tables_dir), live, "DAY",
                                 drift.logged_keys(log, ["DAY"]))
 
 
-def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str, max_n: int = EXACT_MAX_N) -> DataFrame:
     """Drift check of the log with exact two-sample KS p-values where both samples are small.
 
-    Features whose samples both have at most ``EXACT_MAX_N`` values get the
+    Features whose samples both have at most ``max_n`` values get the
     exact p-value (METHOD 'exact'); larger samples keep the asymptotic one.
     P_VALUE_ASYMPTOTIC shows the series value next to it for comparison.
     """
-    from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
-
-    result = drift_check(spark, tables_dir)
-    small = (F.col("N_TRAIN") <= EXACT_MAX_N) & (F.col("N_LIVE") <= EXACT_MAX_N) & F.col("KS_STATISTIC").isNotNull()
-    exact = exact_ks_pvalue(F.col("KS_STATISTIC"), F.col("N_TRAIN"), F.col("N_LIVE"))
-    p = F.when(small, exact).otherwise(F.col("P_VALUE"))
-    return result.select(
-        "FEATURE",
-        "N_TRAIN",
-        "N_LIVE",
-        "KS_STATISTIC",
-        p.alias("P_VALUE"),
-        F.when(small, F.lit("exact")).otherwise(F.lit("asymptotic")).alias("METHOD"),
-        columns.drift_status(p).alias("STATUS"),
-        F.col("P_VALUE").alias("P_VALUE_ASYMPTOTIC"),
-    )
+    result = drift_check(spark, tables_dir).withColumnRenamed("P_VALUE", "P_VALUE_ASYMPTOTIC")
+    result = materialize(result, new_path(spark, "drift"))
+    is_small = F.coalesce(F.greatest("N_TRAIN", "N_LIVE") <= max_n, F.lit(False)) & F.col("KS_STATISTIC").isNotNull()
+    # Spark runs a Python function for every row it is given, so only small samples may reach it.
+    small = result.where(is_small).repartition("FEATURE")
+    exact = small.withColumn("P_VALUE", exact_ks_pvalue(F.col("KS_STATISTIC"), F.col("N_TRAIN"), F.col("N_LIVE")))
+    large = result.where(~is_small).withColumn("P_VALUE", F.col("P_VALUE_ASYMPTOTIC"))
+    both = exact.withColumn("METHOD", F.lit("exact")).unionByName(large.withColumn("METHOD", F.lit("asymptotic")))
+    return both.select("FEATURE", "N_TRAIN", "N_LIVE", "KS_STATISTIC", "P_VALUE", "METHOD",
+                       columns.drift_status(F.col("P_VALUE")).alias("STATUS"), "P_VALUE_ASYMPTOTIC")
 
 
 # ------------------------------------------------------------ approximate
@@ -437,7 +437,7 @@ def approx_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_live = log.count()
     if n_live < config.DRIFT_MIN_ROWS:
         return spark.createDataFrame([], drift.DRIFT_SCHEMA)
-    train_long = prepare.feature_values(prepare_applications(spark, tables_dir))
+    train_long = prepare.feature_values(prepared_table(spark, tables_dir))
     live_long = prepare.feature_values(drift.expand_prediction_log(log))
     ks = approx.sketch_ks(train_long, live_long).join(drift.logged_keys(log), "FEATURE")
     return drift.with_pvalue(ks).select(*drift.DRIFT_COLUMNS)

@@ -13,6 +13,7 @@ import getpass
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,16 @@ def fingerprint(*parts: object) -> str:
 
 
 def input_signature(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The data files behind a Parquet path, so a rewritten input gets a new name."""
-    return tuple(sorted(spark.read.parquet(path).inputFiles()))
+    """The files at a path with their lengths and times of change, so a replaced input gets a new name."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return ()
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return tuple(sorted(found))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -67,6 +76,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(root))
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path under the working folder that nothing else uses."""
+    return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet (overwriting) and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)

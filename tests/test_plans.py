@@ -37,8 +37,7 @@ def test_no_python_outside_scoring(spark, name):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
-def test_window_runs_within_value_ranges_on_large_groups(spark, monkeypatch):
-    monkeypatch.setattr(order_stats, "SINGLE_TASK_ROWS", 0)
+def test_window_runs_within_value_ranges(spark):
     df = spark.range(1000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7 % 101).cast("double").alias("v"),
                                   F.lit(1).cast("bigint").alias("n"))
     out = io.StringIO()

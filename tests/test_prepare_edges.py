@@ -31,15 +31,14 @@ def test_sentinel_median_and_fill(spark):
     assert {r[3] for r in rows} == {"Unknown"}
 
 
-def test_exact_median_on_both_paths(spark):
+def test_exact_median_and_running_totals(spark):
     values = [1.0, 2.0, 3.0, 4.0, 4.0, 10.0, None]
     long = spark.createDataFrame([("x", v) for v in values], "FEATURE string, VALUE double")
     plain = order_stats.exact_medians(long).collect()[0]
     assert plain["MEDIAN"] == 3.5 and plain["N_VALUES"] == 6
     counts = long.where(F.col("VALUE").isNotNull()).groupBy("FEATURE", "VALUE").agg(F.count(F.lit(1)).alias("n"))
-    ranged = order_stats.running_totals(counts, ["FEATURE"], "VALUE", ["n"], ranges=3, single_task_rows=0)
-    plain_cum = order_stats.running_totals(counts, ["FEATURE"], "VALUE", ["n"])
-    assert sorted(ranged.collect()) == sorted(plain_cum.collect())
+    found = order_stats.running_totals(counts, ["FEATURE"], "VALUE", ["n"]).select("VALUE", "n", "cum_n", "total_n")
+    assert sorted(map(tuple, found.collect())) == [(1.0, 1, 1, 6), (2.0, 1, 2, 6), (3.0, 1, 3, 6), (4.0, 2, 5, 6), (10.0, 1, 6, 6)]
 
 
 def test_unknown_gender_encodes_as_zeros(spark):
@@ -84,6 +83,12 @@ def test_auc_and_ks_with_ties(spark):
     assert r["KS"] == pytest.approx(0.5)
 
 
+def test_separation_of_one_class_is_unknown(spark):
+    df = spark.createDataFrame([("f", 0.1, 0), ("f", 0.4, 0)], "G string, S double, Y int")
+    r = order_stats.auc_ks(df, "G", "S", "Y").collect()[0]
+    assert (r["N_POS"], r["N_NEG"], r["AUC"], r["KS"]) == (0, 2, None, None)
+
+
 def test_decisions_and_scores(spark):
     ps = [0.0, 0.09996, 0.10, 0.25, 1.0, None]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
@@ -107,11 +112,10 @@ def test_ntile_sizes_differ_by_at_most_one(spark):
     assert sizes == [2] * 7 + [3] * 3
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000_000])
-def test_row_ranks_with_a_heavily_repeated_value(spark, single_task_rows):
+def test_row_ranks_with_a_heavily_repeated_value(spark):
     rows = [(k % 2, k, 0.5 if k % 3 else float(k % 7)) for k in range(300)]
     df = spark.createDataFrame(rows, "g int, k bigint, v double")
-    ranked = order_stats.row_ranks(df, ["g"], "v", ["k"], ranges=4, single_task_rows=single_task_rows)
+    ranked = order_stats.row_ranks(df, ["g"], "v", ["k"])
     got = {(r["g"], r["k"]): (r["_rank"], r["_group_size"]) for r in ranked.collect()}
     for grp in (0, 1):
         members = sorted((v, k) for g, k, v in rows if g == grp)

@@ -1,31 +1,33 @@
-"""The range-split path of the running sums (used for large groups) gives the same results as one task."""
+"""Running sums, ranks and the split over many ranges agree with pandas on whole tables."""
 
 from __future__ import annotations
 
-import pytest
-from compare import frames_match
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from loanrisk import config
 from loanrisk.operators import order_stats, split
 from loanrisk.plans import queries as q
 
 
-def _both_paths(spark, monkeypatch, run):
-    plain = run().toPandas()
-    monkeypatch.setattr(order_stats, "SINGLE_TASK_ROWS", 0)
-    ranged = run().toPandas()
-    return plain, ranged
-
-
-@pytest.mark.parametrize("name", ["score_separation", "drift_check", "drift_by_day", "application_medians"])
-def test_queries_agree_on_both_paths(spark, monkeypatch, name):
-    tables_dir = data_dir("sf0.01")
-    plain, ranged = _both_paths(spark, monkeypatch, lambda: getattr(q, name)(spark, tables_dir))
-    problem = frames_match(ranged, plain, rel=1e-12, abs_tol=1e-12)
-    assert problem is None, problem
-
-
-def test_split_agrees_on_both_paths(spark, monkeypatch):
-    prepared = q.prepare_applications(spark, data_dir("sf0.01"))
-    plain, ranged = _both_paths(spark, monkeypatch, lambda: split.stratified_split(prepared))
-    assert frames_match(ranged, plain) is None
+def test_running_totals_and_ranks_equal_pandas(spark):
+    rows = q.prepared_table(spark, data_dir("sf0.01")).select(
+        config.KEY, F.col("CODE_GENDER").alias("g"), F.col("CNT_CHILDREN").alias("v"), F.lit(2).cast("bigint").alias("n"))
+    plain = rows.toPandas().sort_values(["g", "v", config.KEY])
+    plain["cum"] = plain.groupby("g")["n"].cumsum()
+    plain["rank"] = plain.groupby("g").cumcount() + 1
+    plain["size"] = plain.groupby("g")["n"].transform("size")
+    totals = order_stats.running_totals(rows, ["g"], "v", ["n"], [config.KEY])
+    assert {r[config.KEY]: (r["cum_n"], r["total_n"]) for r in totals.collect()} == {
+        k: (c, 2 * s) for k, c, s in zip(plain[config.KEY], plain["cum"], plain["size"])}
+    ranks = order_stats.row_ranks(rows, ["g"], "v", [config.KEY])
+    assert {r[config.KEY]: (r["_rank"], r["_group_size"]) for r in ranks.collect()} == {
+        k: (c, s) for k, c, s in zip(plain[config.KEY], plain["rank"], plain["size"])}
+
+
+def test_split_takes_the_first_of_each_class(spark):
+    prepared = q.prepared_table(spark, data_dir("sf0.01"))
+    parts = split.stratified_split(prepared).withColumn("h", F.xxhash64(F.lit(config.SPLIT_SEED), config.KEY)).toPandas()
+    quotas = split.class_quotas(parts.groupby(config.TARGET).size().to_dict())
+    for label, rows in parts.sort_values(["h", config.KEY]).groupby(config.TARGET):
+        assert (rows["PART"] == ["validation"] * quotas[label] + ["train"] * (len(rows) - quotas[label])).all()
