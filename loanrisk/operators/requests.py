@@ -22,11 +22,10 @@ ENUMS = {
     "FLAG_OWN_REALTY": ["Y", "N"],
 }
 
-PAYLOAD_SCHEMA = (
-    "struct<"
-    + ", ".join(f"`{f}`: variant" for f in config.REQUEST_FIELDS)
-    + ", `_corrupt`: string>"
-)
+PAYLOAD_SCHEMA = "rows array<struct<" + ", ".join(f"`{f}`: variant" for f in config.REQUEST_FIELDS) + ">>, end bigint"
+
+# Text that counts as a number.
+NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf(?:inity)?)\s*$"
 
 MALFORMED = "*:malformed"
 
@@ -48,7 +47,7 @@ def _numeric_error(field: str, v: Column) -> Column:
     t = F.schema_of_variant(v)
     d = F.try_variant_get(v, "$", "double")
     is_number = t.isin(NUMERIC_TYPES) | t.startswith("DECIMAL")
-    is_numeric_text = (t == "STRING") & d.isNotNull()
+    is_numeric_text = (t == "STRING") & d.isNotNull() & F.try_variant_get(v, "$", "string").rlike(NUMBER)
     finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     whole_ok = F.lit(True)
     if field in config.INTEGER_REQUEST_FIELDS:
@@ -71,7 +70,16 @@ def _category_error(field: str, v: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    """The payload's fields, or null unless it is exactly one JSON object.
+
+    Spark stops reading at the end of the first object. So the payload is put into an
+    array in another object, before a checksum of its text: whatever follows the
+    payload's object is an error or a further element, or hides the checksum.
+    """
+    text = F.concat(F.lit('{"rows":['), payload, F.lit('],"end":'), F.xxhash64(payload), F.lit("}"))
+    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p["rows"]) == 1) & (p["end"] == F.xxhash64(payload)))
+    return F.get(F.get(whole, 0)["rows"], 0)
 
 
 def with_parsed(deliveries: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -89,13 +97,7 @@ def with_parsed(deliveries: DataFrame, payload_col: str = "payload") -> DataFram
 def with_validation(deliveries: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_req`` (parsed struct) and ``ERRORS`` (sorted failures, empty when valid)."""
     parsed = with_parsed(deliveries, payload_col)
-    text = F.ltrim(F.col(payload_col))
-    malformed = (
-        F.col(payload_col).isNull()
-        | ~text.startswith("{")
-        | F.col("_req").isNull()
-        | F.col("_req._corrupt").isNotNull()
-    )
+    malformed = F.col("_req").isNull()
     field_errors = []
     for f in config.REQUEST_FIELDS:
         v = F.col("_req")[f]

@@ -205,7 +205,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
     typed = []
     for c, t in cols:
-        col = F.expr(f"try_cast(`{c}` AS {t})") if t != "string" else F.col(c)
+        col = F.col(c)
+        if t in ("bigint", "int"):
+            # Some exports write whole numbers as 100001.0.
+            col = F.regexp_replace(F.trim(col), r"\.0*$", "")
+        if t != "string":
+            col = col.try_cast(t)
         if t == "double":
             col = nan_to_null(col)
         typed.append(col.alias(c))
