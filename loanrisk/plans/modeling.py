@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk import config
@@ -321,6 +321,44 @@ def decision_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def decision_threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad loans granted and good customers refused at every approval threshold from 1 to 99 percent."""
+    credit = q.prepared_table(spark, tables_dir).select(KEY, "AMT_CREDIT")
+    scored = validation_scores(spark, tables_dir).join(credit, KEY)
+    steps = F.array(*[F.lit(t / 100) for t in range(1, 100)])
+    # The lowest threshold that approves the applicant, 100 if none does.
+    first = F.size(F.filter(steps, lambda t: F.col("P") >= t)) + 1
+    bad = F.col(config.TARGET) == 1
+    sums = scored.groupBy(first.alias("THRESHOLD_PCT")).agg(
+        F.count("*").alias("n"), F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good"),
+        F.sum(F.when(bad, F.col("AMT_CREDIT")).otherwise(0.0)).alias("credit_bad"),
+        F.sum(F.when(~bad, F.col("AMT_CREDIT")).otherwise(0.0)).alias("credit_good"))
+    every = spark.range(1, 101).select(F.col("id").cast("int").alias("THRESHOLD_PCT")).join(sums, "THRESHOLD_PCT", "left").fillna(0)
+    # A hundred rows at most.
+    upto = Window.orderBy("THRESHOLD_PCT").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above = Window.orderBy("THRESHOLD_PCT").rowsBetween(1, Window.unboundedFollowing)
+    return every.select(
+        "THRESHOLD_PCT", F.sum("n").over(upto).alias("N_APPROVED"), F.sum("bad").over(upto).alias("N_BAD_APPROVED"),
+        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("N_GOOD_REFUSED"),
+        F.sum("credit_bad").over(upto).alias("CREDIT_BAD_APPROVED"),
+        F.coalesce(F.sum("credit_good").over(above), F.lit(0.0)).alias("CREDIT_GOOD_REFUSED"),
+    ).where("THRESHOLD_PCT < 100")
+
+
+def approval_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approvals, and good customers rejected, by each category of the validation applicants."""
+    groups = q.prepared_table(spark, tables_dir).select(KEY, *config.CATEGORICAL_FEATURES)
+    scored = validation_scores(spark, tables_dir).withColumn("d", columns.decision(F.col("P")))
+    overall = scored.agg(F.avg((F.col("d") == "APPROVE").cast("double"))).first()[0]
+    good = F.col(config.TARGET) == 0
+    rows = scored.join(groups, KEY).unpivot([config.TARGET, "d"], config.CATEGORICAL_FEATURES, "COLUMN", "VALUE")
+    return rows.groupBy("COLUMN", "VALUE").agg(
+        F.count("*").alias("N"), F.avg((F.col("d") == "APPROVE").cast("double")).alias("APPROVAL_RATE"),
+        F.avg(F.when(good, (F.col("d") == "REJECT").cast("double"))).alias("GOOD_REJECT_RATE"),
+    ).select("COLUMN", "VALUE", "N", "APPROVAL_RATE",
+             F.try_divide("APPROVAL_RATE", F.lit(overall).cast("double")).alias("APPROVAL_RATIO"), "GOOD_REJECT_RATE")
+
+
 def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean probability against observed default rate in ten probability bands of the validation part."""
     scored = validation_scores(spark, tables_dir).withColumn("_g", F.lit(0))

@@ -9,6 +9,7 @@ session's shared working folder (see :mod:`loanrisk.workspace`).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from loanrisk import config
 from loanrisk.functions import columns
 from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
 from loanrisk.operators import approx, drift, encode, history, order_stats, prepare, requests, split
-from loanrisk.sources import tables
+from loanrisk.sources import csv_extracts, tables
 from loanrisk.workspace import fingerprint, input_signature, materialize, new_path, table_exists, work_dir
 
 KEY = config.KEY
@@ -412,6 +413,44 @@ def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str, max_n:
                        columns.drift_status(F.col("P_VALUE")).alias("STATUS"), "P_VALUE_ASYMPTOTIC")
 
 
+def prediction_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of each day's logged probabilities against the validation scores of the model version that logged them."""
+    probability = F.nanvl(F.col("probability_of_default"), F.lit(None).cast("double")).alias("VALUE")
+    version = F.col("model_version").alias("FEATURE")
+    live = _log(spark, tables_dir).select(columns.utc_date(F.col("logged_at")).alias("DAY"), version, probability)
+    scores = spark.read.parquet(tables.table_path(tables_dir, "model_validation_scores")).select(version, probability)
+    ks = drift.ks_against_reference(scores, live, ["DAY"]).select("DAY", "FEATURE", "KS_STATISTIC")
+    sizes = live.groupBy("DAY", "FEATURE").agg(F.count("*").alias("_rows"), F.count("VALUE").alias("N_LIVE"))
+    known = scores.groupBy("FEATURE").agg(F.count("VALUE").alias("N_TRAIN"))
+    rows = sizes.join(known, "FEATURE", "left").join(ks, ["DAY", "FEATURE"], "left").fillna(0, ["N_TRAIN"])
+    enough = (F.col("_rows") >= config.DRIFT_MIN_ROWS) & (F.col("N_TRAIN") > 0) & (F.col("N_LIVE") > 0)
+    tested = drift.with_pvalue(rows.withColumn("KS_STATISTIC", F.when(enough, F.col("KS_STATISTIC"))))
+    return tested.select(
+        "DAY", F.col("FEATURE").alias("model_version"), F.col("N_TRAIN").alias("N_VALIDATION"), "N_LIVE", "KS_STATISTIC",
+        F.when(enough, F.col("P_VALUE")).alias("P_VALUE"),
+        F.when(enough, F.col("STATUS")).otherwise(config.DRIFT_STATUS_INSUFFICIENT).alias("STATUS"))
+
+
+def csv_history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the raw CSV extracts into typed tables, overwrite these, and report each column's gaps and mean.
+
+    The tables are written under ``csv_tables`` in the working folder, laid out
+    as the jobs read them, so any job can start from that folder.
+    """
+    extracts = spark.read.parquet(tables.table_path(tables_dir, "csv_extracts"))
+    out, reports = csv_tables_path(spark, tables_dir), []
+    for name in csv_extracts.RAW_COLUMNS:
+        cells = materialize(csv_extracts.extract_cells(extracts, name), new_path(spark, "csv_cells"))
+        tables.write_table(csv_extracts.typed_extract(cells, name), tables.table_path(out, name))
+        reports.append(csv_extracts.extract_report(cells, name))
+    return reduce(DataFrame.unionByName, reports).where("N_ROWS > 0")
+
+
+def csv_tables_path(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of tables that ``csv_history_scan`` writes for this input folder."""
+    return f"{work_dir(spark)}/csv_tables/{fingerprint(tables_dir)}"
+
+
 # ------------------------------------------------------------ approximate
 
 
