@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from loanrisk.llm.token_coder import decode, encode
 END_ID = 2
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = 1 << 21
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 WORDS_KEPT = 1 << 20
 SEGMENT = "first_doc long, n_ids long, doc_ids array<long>, lengths array<long>, data binary"
 
@@ -80,6 +81,12 @@ class WordEncoder:
         return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker; later tasks find the words it knows."""
+    return WordEncoder(path)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending ``doc_id`` order.
 
@@ -89,7 +96,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, docs_held, n = WordEncoder(tokenizer), [], [], 0
+        encoder, held, docs_held, n = worker_encoder(tokenizer), [], [], 0
 
         def segment() -> pa.RecordBatch:
             lengths = np.array([len(x) for x in held], np.int64)
