@@ -9,9 +9,12 @@ all, and a task that is lost is run again.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,23 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Words of printable Latin-1 characters, which Unicode normalisation leaves alone.
+LATIN_WORD = re.compile("[!-~\u00a1-\u00ff]+")
+#: The pieces that the tokenizer cuts lower-cased Latin-1 words into: word endings after an apostrophe,
+#: letters, single digits, other characters.
+LATIN_PIECES = re.compile("'(?:[stmd]|re|ve|ll)|[a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff]+"
+                          "|[0-9\u00b2\u00b3\u00b9\u00bc-\u00be]"
+                          "|[^a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff0-9\u00b2\u00b3\u00b9\u00bc-\u00be]+")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each different word once.
+    """Encodes texts with a tokenizer that drops case and white space, each different piece of a word once.
 
     As white space always ends a token, the ids of a text are those of its words
-    in a row.
+    in a row. No token crosses from letters to digits or signs either, so a word
+    in a new spelling ("Word," after "word") is put together from pieces known
+    before. Words with other than Latin-1 characters, or with what might be a
+    special token, are one piece.
     """
 
     def __init__(self, path: str):
@@ -50,12 +65,21 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
+        self.pieces: dict[str, bytes] = {}
         self.starts, self.ids, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 14, "<u4"), 0
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, 4 bytes an id."""
+        parts = [LATIN_PIECES.findall(w.lower()) if LATIN_WORD.fullmatch(w) and "<|" not in w else [w] for w in words]
+        new = list(set(chain.from_iterable(parts)).difference(self.pieces))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.pieces.update(zip(new, [array("I", e.ids).tobytes() for e in encoded]))
+        return [b"".join(map(self.pieces.__getitem__, word)) for word in parts]
+
     def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        n, new = len(self.places), np.fromiter((i for ids in found for i in ids), "<u4")
-        ends = self.used + np.cumsum([len(ids) for ids in found])
+        found = self._word_ids([w.decode() for w in words])
+        n, new = len(self.places), np.frombuffer(b"".join(found), np.uint32)
+        ends = self.used + np.cumsum([len(ids) // 4 for ids in found])
         while n + len(words) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         while self.used + len(new) > len(self.ids):
@@ -70,11 +94,12 @@ class WordEncoder:
         if len(self.places) > WORDS_KEPT:
             self._forget()
         words = text.split()
-        places = list(map(self.places.get, words))
-        if None in places:
-            self._learn(list(dict.fromkeys(w for w, p in zip(words, places) if p is None)))
-            places = list(map(self.places.get, words))
-        at = np.array(places, np.int64)
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            at[missing] = [self.places[w] for w in new]
         first = self.starts[at]
         sizes = self.starts[at + 1] - first
         ends = np.cumsum(sizes)
