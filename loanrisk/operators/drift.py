@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk import config
-from loanrisk.functions.columns import drift_status, ks_pvalue
+from loanrisk.functions.chi_square import chi_square_pvalue
+from loanrisk.functions.columns import drift_status, ks_pvalue, round4
 from loanrisk.operators.order_stats import running_totals
 from loanrisk.operators.prepare import feature_values
 
@@ -42,10 +43,11 @@ def expand_prediction_log(log: DataFrame) -> DataFrame:
     )
 
 
-def logged_keys(log: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct numeric feature keys present in the log's JSON, optionally per group."""
+def logged_keys(log: DataFrame, group_cols: Sequence[str] = (),
+                features: Sequence[str] = config.NUMERIC_FEATURES) -> DataFrame:
+    """Distinct keys among ``features`` present in the log's JSON, optionally per group."""
     keys = log.select(*group_cols, F.explode(F.json_object_keys("features_json")).alias("FEATURE"))
-    return keys.where(F.col("FEATURE").isin(config.NUMERIC_FEATURES)).distinct()
+    return keys.where(F.col("FEATURE").isin(list(features))).distinct()
 
 
 def drift_sample_gate(log: DataFrame, minimum: int = config.DRIFT_MIN_ROWS) -> DataFrame:
@@ -215,3 +217,41 @@ def drift_by_group(train: DataFrame, live: DataFrame, group_col: str, live_keys:
         F.when(F.col("_enough"), F.col("P_VALUE")).alias("P_VALUE"),
         F.when(F.col("_enough"), F.col("STATUS")).otherwise(F.lit(config.DRIFT_STATUS_INSUFFICIENT)).alias("STATUS"),
     )
+
+
+def category_counts(train: DataFrame, live: DataFrame,
+                    features: Sequence[str] = config.CATEGORICAL_FEATURES) -> DataFrame:
+    """Training and live rows of each value of each categorical feature; null counts as 'Unknown'."""
+
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        known = [F.coalesce(f, F.lit(config.UNKNOWN_CATEGORY)).alias(f) for f in features]
+        return rows.select(*known).unpivot([], list(features), "FEATURE", "VALUE").withColumn("SIDE", F.lit(side))
+
+    return values(train, "train").unionByName(values(live, "live")).groupBy("FEATURE", "VALUE").agg(
+        F.count_if(F.col("SIDE") == "train").alias("TRAIN"), F.count_if(F.col("SIDE") == "live").alias("LIVE")
+    )
+
+
+def category_drift_test(counts: DataFrame, live_keys: DataFrame, minimum: int = config.DRIFT_MIN_ROWS) -> DataFrame:
+    """Pearson's chi-square test of each feature in ``live_keys``, from ``category_counts``.
+
+    ``counts`` is read twice, so pass a written table. Fewer than ``minimum``
+    live rows give no result. Without training rows there is nothing to compare
+    with: the statistic and its p-value are null.
+    """
+    sides = counts.groupBy("FEATURE").agg(F.sum("TRAIN").alias("N_TRAIN"), F.sum("LIVE").alias("N_LIVE"))
+    n_train, n_live = F.col("N_TRAIN").cast("double"), F.col("N_LIVE").cast("double")
+    gap = F.col("TRAIN") * n_live - F.col("LIVE") * n_train
+    tested = (
+        counts.join(sides.where(F.col("N_LIVE") >= minimum), "FEATURE")
+        .join(live_keys, "FEATURE", "left_semi")
+        .groupBy("FEATURE", "N_TRAIN", "N_LIVE")
+        .agg(
+            F.sum(F.when(F.col("TRAIN") == 0, F.col("LIVE")).otherwise(0)).alias("N_UNSEEN"),
+            F.sum(F.try_divide(gap * gap, n_train * n_live * (F.col("TRAIN") + F.col("LIVE")))).alias("CHI_SQUARE"),
+            F.count("*").alias("_values"),
+        )
+        .withColumn("_p", chi_square_pvalue("CHI_SQUARE", F.col("_values") - 1))
+    )
+    return tested.select("FEATURE", "N_TRAIN", "N_LIVE", "N_UNSEEN", "CHI_SQUARE", round4(F.col("_p")).alias("P_VALUE"),
+                         drift_status(F.col("_p")).alias("STATUS"))

@@ -57,6 +57,14 @@ def applications_with_history(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def training_table_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw CSV extracts to the table that models train on; every table on the way is written anew."""
+    typed = q.tables_from_csv(spark, tables_dir)
+    q.build_feature_store(spark, typed)
+    q.prepare_applications(spark, typed)
+    return applications_with_history(spark, typed)
+
+
 def _history_training_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
     """Applications with history, store gaps filled by exact medians over that table."""
     prepared, medians = q.prepared_applications(spark, tables_dir)

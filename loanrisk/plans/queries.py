@@ -413,6 +413,14 @@ def exact_ks_pvalues_small_samples(spark: SparkSession, tables_dir: str, max_n:
                        columns.drift_status(F.col("P_VALUE")).alias("STATUS"), "P_VALUE_ASYMPTOTIC")
 
 
+def category_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square drift test of the logged requests' categories, with the rows whose value training never saw."""
+    requests_log = _log(spark, tables_dir)
+    counts = drift.category_counts(prepared_table(spark, tables_dir), drift.expand_prediction_log(requests_log))
+    return drift.category_drift_test(materialize(counts, new_path(spark, "category_counts")),
+                                     drift.logged_keys(requests_log, features=config.CATEGORICAL_FEATURES))
+
+
 def prediction_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift of each day's logged probabilities against the validation scores of the model version that logged them."""
     probability = F.nanvl(F.col("probability_of_default"), F.lit(None).cast("double")).alias("VALUE")
@@ -431,23 +439,35 @@ def prediction_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(enough, F.col("STATUS")).otherwise(config.DRIFT_STATUS_INSUFFICIENT).alias("STATUS"))
 
 
+def _write_csv_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Write the typed tables of the raw CSV extracts (overwriting) and return each table's text cells."""
+    extracts = spark.read.parquet(tables.table_path(tables_dir, "csv_extracts"))
+    out, found = csv_tables_path(spark, tables_dir), {}
+    for name in csv_extracts.RAW_COLUMNS:
+        found[name] = materialize(csv_extracts.extract_cells(extracts, name), new_path(spark, "csv_cells"))
+        tables.write_table(csv_extracts.typed_extract(found[name], name), tables.table_path(out, name))
+    return found
+
+
 def csv_history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the raw CSV extracts into typed tables, overwrite these, and report each column's gaps and mean.
 
     The tables are written under ``csv_tables`` in the working folder, laid out
     as the jobs read them, so any job can start from that folder.
     """
-    extracts = spark.read.parquet(tables.table_path(tables_dir, "csv_extracts"))
-    out, reports = csv_tables_path(spark, tables_dir), []
-    for name in csv_extracts.RAW_COLUMNS:
-        cells = materialize(csv_extracts.extract_cells(extracts, name), new_path(spark, "csv_cells"))
-        tables.write_table(csv_extracts.typed_extract(cells, name), tables.table_path(out, name))
-        reports.append(csv_extracts.extract_report(cells, name))
+    cells = _write_csv_tables(spark, tables_dir)
+    reports = [csv_extracts.extract_report(found, name) for name, found in cells.items()]
     return reduce(DataFrame.unionByName, reports).where("N_ROWS > 0")
 
 
+def tables_from_csv(spark: SparkSession, tables_dir: str) -> str:
+    """Write the typed tables of the raw CSV extracts and return their folder, where any job can start."""
+    _write_csv_tables(spark, tables_dir)
+    return csv_tables_path(spark, tables_dir)
+
+
 def csv_tables_path(spark: SparkSession, tables_dir: str) -> str:
-    """The folder of tables that ``csv_history_scan`` writes for this input folder."""
+    """The folder of the typed tables that are written from this input folder's CSV extracts."""
     return f"{work_dir(spark)}/csv_tables/{fingerprint(tables_dir)}"
 
 

@@ -158,6 +158,25 @@ def test_csv_extracts_give_the_same_tables(spark, folder):
     assert ids(out) == ids(folder)
 
 
+def test_training_table_from_csv_equals_the_one_from_typed_tables(spark, folder):
+    """Store features and flags of the same applicants, whichever way the history arrived."""
+    q.csv_history_scan(spark, folder)
+    expected = m.applications_with_history(spark, q.csv_tables_path(spark, folder))
+    found = m.training_table_from_csv(spark, folder)
+    assert found.schema == expected.schema and found.count() == spark.read.parquet(f"{folder}/application_train.parquet").count()
+    given = m.applications_with_history(spark, folder).select("SK_ID_CURR", "BUREAU_COUNT", "POS_CASH_COUNT", "HAS_BUREAU_HISTORY")
+    assert found.select(given.columns).exceptAll(given).count() == 0
+
+
+def test_category_drift_of_the_log(spark, folder):
+    train, live = q.prepared_table(spark, folder).toPandas(), q.expand_prediction_log(spark, folder).toPandas()
+    found = _by(q.category_drift_check(spark, folder), "FEATURE")
+    assert set(found) == set(config.CATEGORICAL_FEATURES)
+    for feature, r in found.items():
+        values = live[feature].fillna("Unknown")
+        assert (r["N_TRAIN"], r["N_LIVE"], r["N_UNSEEN"]) == (len(train), len(live), (~values.isin(train[feature])).sum())
+
+
 def test_replaced_inputs_give_new_results(spark, folder):
     """Comes last: it replaces the applications."""
     before = q.prepare_applications(spark, folder).count()
