@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk import config
+from loanrisk.functions.columns import utc_date
 
 NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
@@ -230,3 +231,23 @@ def scoring_inputs(valid: DataFrame, impute: str = "zero", employed_median: floa
         config.SENTINEL_FLAG,
         *config.CATEGORICAL_FEATURES,
     )
+
+
+def arrivals_by_week(deliveries: DataFrame, scored: DataFrame) -> DataFrame:
+    """What became of the deliveries of each week (Monday to Sunday, UTC) in which any arrived.
+
+    ``scored`` has one row per scored request: ``received_at`` of the delivery
+    that was scored and its probability ``_p``. Valid deliveries that were not
+    scored themselves are repeats.
+    """
+    day = utc_date(F.col("received_at"))
+    week = F.date_sub(day, F.weekday(day)).alias("WEEK")
+    arrived = with_validation(deliveries).groupBy(week).agg(
+        F.count("*").alias("N_DELIVERIES"), F.count_if(F.size("ERRORS") > 0).alias("N_INVALID")
+    )
+    done = scored.groupBy(week).agg(F.count("*").alias("_scored"), F.avg("_p").alias("MEAN_P"))
+    n_scored = F.coalesce("_scored", F.lit(0).cast("bigint"))
+    return arrived.join(done, "WEEK", "left").select(
+        "WEEK", "N_DELIVERIES", "N_INVALID", n_scored.alias("N_SCORED"),
+        (F.col("N_DELIVERIES") - F.col("N_INVALID") - n_scored).alias("N_REPEATED"), "MEAN_P",
+    )
