@@ -40,6 +40,7 @@ def test_walk_visits_cells_in_order():
 @pytest.mark.parametrize("part", [2048, 16])
 def test_groups_of_odd_vectors(spark, monkeypatch, part):
     monkeypatch.setattr(multi_index, "PART_ROWS", part)
+    monkeypatch.setattr(multi_index, "TASK_NUMBERS", part * 32)
     rng = np.random.default_rng(part)
     rows = []
     for size in [1] * 200 + [2] * 30 + [12, 60]:
@@ -57,6 +58,20 @@ def test_groups_of_odd_vectors(spark, monkeypatch, part):
     assert sum(found[i] == expected[i] for i in found) >= 0.98 * len(found)
 
 
+def test_rare_pairs_at_the_least_cosine(spark, monkeypatch):
+    # So few sample vectors that hardly any has a near-duplicate to measure with.
+    monkeypatch.setattr(multi_index, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(12000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    across = rows[1000:1300] - (rows[1000:1300] * rows[:300]).sum(1, keepdims=True) * rows[:300]
+    near = 0.905 * rows[:300] + (1 - 0.905**2) ** 0.5 * across / np.linalg.norm(across, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate((rows, near)))],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_groups(table).where("n_links > 0").collect()}
+    assert sum(found.get(12000 + i) == i for i in range(300)) >= 297
+
+
 def test_embedding_table(spark):
     folder = data_dir("sf0.1")
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()}
