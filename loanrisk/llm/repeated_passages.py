@@ -6,9 +6,11 @@ are brought together over the whole corpus. The first place of a run stays; at
 every later place the sentences that the run covers are removed.
 
 Copied passages often start or stop within a sentence, and some sentences are
-very long. So a sentence here ends at punctuation, commas included, and also
-after about every eighth word, chosen by the word itself: two copies then
-fall into step a few words after they begin.
+very long. So a sentence here ends at punctuation, commas included, and a stretch of
+more than ``WINDOW`` words without any also ends at the word with the smallest
+hash in each window of so many. No sentence is longer than that, and copies fall
+into step a few words after they begin: any passage of over 50 words holds a run
+of 24 words that is cut alike wherever it stands.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from loanrisk.llm.scratch import Scratch
 MIN_SENTENCES = 3
 MIN_WORDS = 24
 SENTENCE_END = np.isin(np.arange(256), list(b".!?,;:"))
+#: A window's smallest hash is found by taking the smaller of two neighbours at each of these distances in turn.
+STEPS = (1, 2, 3)
+WINDOW = 1 + sum(STEPS)
+LOW = np.uint64(2**32 - 1)
 WORD = re.compile(rb"[^ \t-\r]+")
 #: Base of the rolling hash and its inverse, both modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -49,8 +55,19 @@ def _powers(base: int, n: int) -> np.ndarray:
 def sentence_starts(words: list[bytes], hashes: np.ndarray) -> np.ndarray:
     """Places of the words that begin a sentence, and the number of words at the end."""
     last = np.fromiter((w[-1] for w in words), np.uint8, len(words))
-    ends = np.flatnonzero(SENTENCE_END[last] | (hashes >> np.uint64(61) == 0)) + 1
-    return np.unique(np.concatenate(([0], ends, [len(words)])))
+    starts = np.unique(np.concatenate(([0], np.flatnonzero(SENTENCE_END[last]) + 1, [len(words)])))
+    long = np.diff(starts) > WINDOW
+    if not long.any():
+        return starts
+    # A word is hashed with the one before it. The low half holds the place, so that the last of equal words wins.
+    least = hashes.copy()
+    least[1:] += hashes[:-1] * np.uint64(BASE)
+    least = least & ~LOW | LOW - np.arange(len(words), dtype=np.uint64)
+    for step in STEPS:
+        least = np.minimum(least[step:], least[:-step])
+    chosen = (LOW - (least & LOW)).astype(np.int64)
+    chosen = chosen[long[np.searchsorted(starts, chosen, "right") - 1]]
+    return np.unique(np.concatenate((starts, chosen + 1)))
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:

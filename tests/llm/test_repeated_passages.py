@@ -40,13 +40,12 @@ def test_repeats_of_all_kinds(spark):
 def test_long_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(3)
     words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
-    passages = [words(52) for _ in range(100)]
+    passages = [words(51) for _ in range(100)]
     rows = [(k * 1000 + i, f"{words(41)} {p} {words(33)}") for i, p in enumerate(passages) for k in (1, 2)]
     rows += [(9000 + i, words(130)) for i in range(50)]
     found = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(n == 0 for d, n in found.items() if d // 1000 != 2)
-    # Without punctuation, sentences of eight words on average: most passages still hold a whole run.
-    assert sum(found[2000 + i] > 0 for i in range(100)) >= 60
+    assert all(found[2000 + i] > 0 for i in range(100))
 
 
 def test_no_documents(spark):
