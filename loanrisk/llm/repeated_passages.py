@@ -1,9 +1,10 @@
 """Removal of passages that occur in more than one place of a corpus.
 
-Texts are cut into sentences. Every run of consecutive sentences with at least
-``MIN_SENTENCES`` sentences and ``MIN_WORDS`` words is hashed, and equal hashes
-are brought together over the whole corpus. The first place of a run stays; at
-every later place the sentences that the run covers are removed.
+Texts are cut into sentences. A run is any number of consecutive sentences with at
+least ``MIN_SENTENCES`` sentences and ``MIN_WORDS`` words. The shortest runs from
+each sentence on and up to each sentence are hashed, which together cover every
+longer run, and equal hashes are brought together over the whole corpus. The first
+place of a run stays; at every later place the sentences that it covers are removed.
 
 Copied passages often start or stop within a sentence, and some sentences are
 very long. So a sentence here ends at punctuation, commas included, and a stretch of
@@ -75,33 +76,40 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def sentence_runs(text: bytes | None, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS,
-                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the sentences' first words, and for each run its sentence after the last and its hash.
+                  ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Places of the sentences' first words, the runs' first sentences and those after their last, and their hashes.
 
-    Run ``i`` starts with sentence ``i`` and is the shortest that is long enough;
-    the last sentences have none.
+    Runs are the shortest that are long enough, from each sentence on and up to each
+    sentence, in the order of their first sentences.
     """
     words = (text or b"").lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     starts = sentence_starts(words, hashes)
     last = np.maximum(np.searchsorted(starts, starts[:-1] + min_words), np.arange(len(starts) - 1) + min_sentences)
     last = last[last < len(starts)]
+    first = np.arange(len(last))
+    if len(last):
+        # Sentences that no run above ends with.
+        ends = np.setdiff1d(np.arange(last[0], len(starts)), last)
+        first = np.concatenate((first, np.searchsorted(last, ends, "right") - 1))
+        order = first.argsort(kind="stable")
+        first, last = first[order], np.concatenate((last, ends))[order]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, len(words)))))
-    first = starts[:len(last)]
-    found = (sums[starts[last]] - sums[first]) * _powers(INVERSE, len(words))[first] if len(last) else sums[:0]
-    return starts, last, (found ^ found >> np.uint64(29)).view(np.int64)
+    begin = starts[first]
+    found = (sums[starts[last]] - sums[begin]) * _powers(INVERSE, len(words))[begin] if len(last) else sums[:0]
+    return starts, (first, last), (found ^ found >> np.uint64(29)).view(np.int64)
 
 
 def _cut(text: str | None, repeated: list[int], min_sentences: int, min_words: int) -> tuple[str | None, int, int]:
     """The text without runs in ``repeated`` or seen earlier in it, its sentences and how many of them went."""
     raw = (text or "").encode()
-    starts, last, hashes = sentence_runs(raw, min_sentences, min_words)
+    starts, (first, last), hashes = sentence_runs(raw, min_sentences, min_words)
     seen = np.ones(len(hashes), bool)
     seen[np.unique(hashes, return_index=True)[1]] = False
-    first = np.flatnonzero(seen | np.isin(hashes, repeated) if repeated else seen)
-    if not len(first):
+    out = seen | np.isin(hashes, repeated) if repeated else seen
+    if not out.any():
         return text, len(starts) - 1, 0
-    change = np.bincount(first, minlength=len(starts)) - np.bincount(last[first], minlength=len(starts))
+    change = np.bincount(first[out], minlength=len(starts)) - np.bincount(last[out], minlength=len(starts))
     gone = np.cumsum(change)[:-1] > 0
     places = np.array([m.start() for m in WORD.finditer(raw)] + [len(raw)])[starts]
     places[0] = 0

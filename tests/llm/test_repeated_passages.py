@@ -13,9 +13,11 @@ def plain_removal(texts, min_sentences, min_words):
         words = (texts[d] or "").encode().lower().split()
         starts = sentence_runs((texts[d] or "").encode())[0].tolist()
         gone = set()
-        for i in range(len(starts) - 1):
-            j = next((j for j in range(i + min_sentences, len(starts)) if starts[j] - starts[i] >= min_words), None)
-            if j and seen.setdefault(tuple(words[starts[i]:starts[j]]), (d, i)) != (d, i):
+        enough = lambda i, j: j - i >= min_sentences and starts[j] - starts[i] >= min_words
+        runs = {(i, next((j for j in range(i, len(starts)) if enough(i, j)), None)) for i in range(len(starts))}
+        runs |= {(next((i for i in range(j, -1, -1) if enough(i, j)), None), j) for j in range(len(starts))}
+        for i, j in sorted(r for r in runs if None not in r):
+            if seen.setdefault(tuple(words[starts[i]:starts[j]]), (d, i)) != (d, i):
                 gone |= set(range(i, j))
         out[d] = ([w for i in range(len(starts) - 1) if i not in gone for w in words[starts[i]:starts[i + 1]]], len(gone))
     return out
@@ -48,6 +50,15 @@ def test_long_passages_are_found_wherever_they_stand(spark):
     assert all(found[2000 + i] > 0 for i in range(100))
 
 
+def test_copies_go_to_their_last_word(spark):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) + rng.choice(["", "", "", "."]) for _ in range(n))
+             for n in range(40, 90)]
+    docs = spark.createDataFrame([(k * 100 + i, t) for k in (1, 2) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    assert found == {k * 100 + i: t if k == 1 else "" for k in (1, 2) for i, t in enumerate(texts)}
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert len(sentence_runs(None)[2]) == 0
