@@ -4,7 +4,7 @@ Every element's subtree is hashed while a page is parsed. Spark counts on how
 many pages of a host each subtree occurs; those on a large share of the pages are
 the site's template and are deleted. Elements that say they are no part of the
 article (navigation, adverts, comments and so on) go too, as they may differ from
-page to page. If a page has article elements, their text is the main text;
+page to page; but a name alone never deletes most of a page's paragraph text. If a page has article elements, their text is the main text;
 otherwise it is all that is left.
 """
 
@@ -34,10 +34,14 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 NOT_TEXT = set("aside button canvas datalist dialog footer form head iframe menu nav noscript object option script "
                "select style svg template textarea title video audio".split())
 NOT_TEXT_ROLES = set("alert banner complementary contentinfo dialog form menu navigation search".split())
-#: Words in a class or id that mark something other than the article.
+#: Classes and ids that mark something other than the article. Only whole names count: "has-sidebar" and
+#: "comments-open" tell about the page that they stand around.
 NOT_TEXT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|"
+    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)|"
+    r"(?:page|site)[_-](?:footer|menu|nav\w*)|"
+    r"(?:ads?|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|newsletter|related|share|sharing|sidebar|social)[_-]"
+    r"(?:area|articles|banner|bar|box|buttons?|container|form|icons|links|list|menu|notice|popup|posts|section|wrapper)", re.I)
 #: Text of these counts as the article's own inside an article, however often it occurs.
 PROSE = set("article blockquote body dd dt h1 h2 h3 h4 h5 h6 html li main p pre td th tr".split())
 #: A start tag ends an open element of these kinds, up to the nearest element that holds it.
@@ -50,21 +54,26 @@ HOLDERS = set("article aside body button div dl fieldset figure footer form head
 
 
 class _Element:
-    __slots__ = ("tag", "name", "gone", "in_article", "text", "content")
+    __slots__ = ("tag", "name", "gone", "in_article", "text", "content", "named", "in_paragraph", "prose")
 
-    def __init__(self, tag: str, name: str, gone: bool, in_article: bool):
+    def __init__(self, tag: str, name: str, gone: bool, in_article: bool, named: int = 0,
+                 in_paragraph: bool = False):
         self.tag, self.name, self.gone, self.in_article = tag, name, gone, in_article
         self.text: list[str] = []
         self.content: list[str] = []
+        # Its number if only its name deletes it, and the characters of paragraph text in it.
+        self.named, self.in_paragraph, self.prose = named, in_paragraph, 0
 
 
 class PageParser(HTMLParser):
-    """Reads one page; ``template`` holds the subtree hashes to delete."""
+    """Reads one page; ``template`` holds the subtree hashes to delete, ``spared`` the numbers of elements
+    that their names don't delete."""
 
-    def __init__(self, template: frozenset[int] = frozenset()):
+    def __init__(self, template: frozenset[int] = frozenset(), spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.template, self.hashes = template, set()
         self.articles: list[str] = []
+        self.spared, self.started, self.named = spared, 0, []
         self.open = [_Element("", "", False, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,9 +92,12 @@ class PageParser(HTMLParser):
         found = dict(attrs)
         name = f"{found.get('class') or ''} {found.get('id') or ''}"
         inside = parent.in_article or tag in ("article", "main")
-        gone = (tag in NOT_TEXT or (tag == "header" and not inside) or found.get("role") in NOT_TEXT_ROLES
-                or (name != " " and tag not in ("html", "body", "main") and bool(NOT_TEXT_NAMES.search(name))))
-        self.open.append(_Element(tag, name, gone, inside))
+        gone = (tag in NOT_TEXT or (tag == "header" and not inside) or found.get("role") in NOT_TEXT_ROLES)
+        self.started += 1
+        named = (not gone and name != " " and tag not in ("html", "body", "main") and self.started not in self.spared
+                 and any(map(NOT_TEXT_NAMES.fullmatch, name.split())))
+        self.open.append(_Element(tag, name, gone or named, inside, self.started if named else 0,
+                                  parent.in_paragraph or tag == "p"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,6 +111,8 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].text.append(data)
         self.open[-1].content.append(data)
+        if self.open[-1].in_paragraph:
+            self.open[-1].prose += len(data.strip())
 
     def _close(self, at: int) -> None:
         """End the open elements from ``at`` on."""
@@ -110,11 +124,17 @@ class PageParser(HTMLParser):
             parent.content.append(str(digest))
             if not edge and not element.gone:
                 parent.text += element.text
+                parent.prose += element.prose
                 continue
             prose = element.tag in PROSE and element.in_article
             if not prose and element.content:
                 self.hashes.add(digest)
-            if element.gone or (digest in self.template and not prose):
+            template = digest in self.template and not prose
+            if not template and (element.named or not element.gone):
+                parent.prose += element.prose
+                if element.named:
+                    self.named.append((element.named, element.prose))
+            if element.gone or template:
                 parent.text.append(edge)
             elif element.tag == "article" and not any(e.tag == "article" for e in self.open):
                 self.articles += [" ", *element.text]
@@ -122,6 +142,10 @@ class PageParser(HTMLParser):
             else:
                 parent.text += [edge, *element.text, edge]
 
+    def wrappers(self) -> frozenset[int]:
+        """Numbers of the elements deleted by name that hold most of the finished page's paragraph text."""
+        return frozenset(number for number, prose in self.named if 2 * prose > self.open[0].prose)
+
     def finish(self) -> str:
         """End the page and return its main text."""
         self.close()
@@ -133,7 +157,12 @@ def read_page(html: str | None, template: frozenset[int] = frozenset()) -> tuple
     """Main text of a page, and the hashes of subtrees that may belong to its site's template."""
     parser = PageParser(template)
     parser.feed(html or "")
-    return parser.finish(), parser.hashes
+    text = parser.finish()
+    if wrappers := parser.wrappers():
+        again = PageParser(template, wrappers)
+        again.feed(html)
+        text = again.finish()
+    return text, parser.hashes
 
 
 def with_host(pages: DataFrame) -> DataFrame:

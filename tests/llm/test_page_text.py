@@ -20,6 +20,10 @@ from loanrisk.llm.page_text import main_text, page_articles, read_page
     ("<article>a</article><p>between</p><article>b</article>", "a b"),
     ("</div><table><tr><td>1<td>2<tr><td>3</table>", "1 2 3"), ("<p>&nbsp;&#8364;&unknown; <", "€&unknown; <"),
     ("<b>" * 3000 + "deep", "deep"), ("<header>no</header><main><header><h1>T</h1></header>x</main>", "T x"),
+    ("<div class='layout has-sidebar'><p>yes</p></div><div class='x related-posts'>no</div>", "yes"),
+    ("<article class='post comments-open'><p>yes</p></article>", "yes"),
+    ("<div id='widget'><p>the main text</p><div class='comments'><p>no</p></div></div>", "the main text"),
+    ("<article class='widget'><p>the main text</p></article><p>no</p>", "the main text"),
 ])
 def test_text_of_one_page(html, text):
     assert read_page(html)[0] == text
