@@ -3,8 +3,9 @@
 Every batch of documents adds one run: its line keys, sorted by hash, with the
 number of documents that hold each and the largest such ``doc_id``. When a
 level has ``FANOUT`` runs they merge into one run of the next level, so a key
-is rewritten a logarithmic number of times and a lookup reads few runs. The
-lines of a batch are then anti-joined with the runs.
+is rewritten a logarithmic number of times and a lookup reads few runs. All lines
+are joined with the runs once, after the last batch: a line stays in the largest
+``doc_id`` that holds it, and any batch may bring a larger one.
 
 All of it is DataFrame code: the sorts, merges and joins are Spark's.
 """
