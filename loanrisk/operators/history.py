@@ -12,8 +12,8 @@ holding a large share of the rows, from landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,26 +27,29 @@ KEY = config.KEY
 DELINQUENT_STATUSES = ["1", "2", "3", "4", "5"]
 
 
-def _count_present(marker: str, col: str) -> Column:
-    """Non-null count of ``col``, but null when the applicant has no rows of the table."""
-    return F.when(F.max(marker).isNotNull(), F.count(col))
-
-
 @dataclass(frozen=True)
 class HistorySource:
     """How one history table feeds the feature store.
 
-    ``spec`` builds the (output name, aggregate) pairs; it is called when a
-    plan is built, since columns need an active Spark session.
+    ``measures`` names each feature, what is taken (count, sum, avg or max) and of
+    which projected column. All of these can be put together from the same
+    measures of parts of the table.
     """
 
     name: str
     marker: str
-    spec: Callable[[], list[tuple[str, Column]]]
+    measures: tuple[tuple[str, str, str], ...]
 
     @property
     def aggregates(self) -> list[tuple[str, Column]]:
-        return self.spec()
+        """The features as aggregates; a count is null when the applicant has no rows of the table."""
+        take = {
+            "count": lambda c: F.when(F.max(self.marker).isNotNull(), F.count(c)),
+            "sum": lambda c: F.sum(c).cast("bigint"),
+            "avg": F.avg,
+            "max": F.max,
+        }
+        return [(name, take[kind](column)) for name, kind, column in self.measures]
 
     def features(self, rows: DataFrame) -> DataFrame:
         """Group this table's projected rows by applicant."""
@@ -68,9 +71,12 @@ def bureau_balance_rate(bureau_balance: DataFrame) -> DataFrame:
 
 def bureau_rows(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """Bureau credits with their delinquency rate (left join: no balance rows gives null)."""
-    rates = bureau_balance_rate(bureau_balance)
-    joined = bureau.where(F.col(KEY).isNotNull()).join(rates, "SK_ID_BUREAU", "left")
-    return joined.select(
+    return credit_rows(bureau.join(bureau_balance_rate(bureau_balance), "SK_ID_BUREAU", "left"))
+
+
+def credit_rows(bureau: DataFrame) -> DataFrame:
+    """Measures of bureau credits that have their delinquency rate beside them."""
+    return bureau.where(F.col(KEY).isNotNull()).select(
         F.col(KEY),
         F.lit(1).alias("_in_bureau"),
         F.col("SK_ID_BUREAU").alias("_b_id"),
@@ -135,57 +141,58 @@ def card_rows(cards: DataFrame) -> DataFrame:
 BUREAU = HistorySource(
     "bureau",
     "_in_bureau",
-    lambda: [
-        ("BUREAU_COUNT", _count_present("_in_bureau", "_b_id")),
-        ("BUREAU_ACTIVE_COUNT", F.sum("_b_active").cast("bigint")),
-        ("BUREAU_DAYS_CREDIT_MEAN", F.avg("_b_days")),
-        ("BUREAU_CREDIT_SUM_MEAN", F.avg("_b_sum")),
-        ("BUREAU_CREDIT_SUM_DEBT_MEAN", F.avg("_b_debt")),
-        ("BUREAU_CREDIT_DAY_OVERDUE_MAX", F.max("_b_overdue_days")),
-        ("BUREAU_CREDIT_SUM_OVERDUE_MEAN", F.avg("_b_overdue_sum")),
-        ("BUREAU_BALANCE_DPD_RATE_MEAN", F.avg("_b_rate")),
-    ],
+    (
+        ("BUREAU_COUNT", "count", "_b_id"),
+        ("BUREAU_ACTIVE_COUNT", "sum", "_b_active"),
+        ("BUREAU_DAYS_CREDIT_MEAN", "avg", "_b_days"),
+        ("BUREAU_CREDIT_SUM_MEAN", "avg", "_b_sum"),
+        ("BUREAU_CREDIT_SUM_DEBT_MEAN", "avg", "_b_debt"),
+        ("BUREAU_CREDIT_DAY_OVERDUE_MAX", "max", "_b_overdue_days"),
+        ("BUREAU_CREDIT_SUM_OVERDUE_MEAN", "avg", "_b_overdue_sum"),
+        ("BUREAU_BALANCE_DPD_RATE_MEAN", "avg", "_b_rate"),
+    ),
 )
 PREVIOUS = HistorySource(
     "previous_application",
     "_in_prev",
-    lambda: [
-        ("PREV_APP_COUNT", _count_present("_in_prev", "_p_id")),
-        ("PREV_APP_APPROVED_RATE", F.avg("_p_approved")),
-        ("PREV_APP_REFUSED_RATE", F.avg("_p_refused")),
-        ("PREV_APP_AMT_CREDIT_MEAN", F.avg("_p_credit")),
-        ("PREV_APP_AMT_ANNUITY_MEAN", F.avg("_p_annuity")),
-        ("PREV_APP_DAYS_DECISION_MEAN", F.avg("_p_days")),
-    ],
+    (
+        ("PREV_APP_COUNT", "count", "_p_id"),
+        ("PREV_APP_APPROVED_RATE", "avg", "_p_approved"),
+        ("PREV_APP_REFUSED_RATE", "avg", "_p_refused"),
+        ("PREV_APP_AMT_CREDIT_MEAN", "avg", "_p_credit"),
+        ("PREV_APP_AMT_ANNUITY_MEAN", "avg", "_p_annuity"),
+        ("PREV_APP_DAYS_DECISION_MEAN", "avg", "_p_days"),
+    ),
 )
 POS_CASH = HistorySource(
     "pos_cash_balance",
     "_in_pos",
-    lambda: [
-        ("POS_CASH_COUNT", _count_present("_in_pos", "_pos_id")),
-        ("POS_CASH_DPD_MEAN", F.avg("_pos_dpd")),
-        ("POS_CASH_DPD_DEF_MEAN", F.avg("_pos_dpd_def")),
-    ],
+    (
+        ("POS_CASH_COUNT", "count", "_pos_id"),
+        ("POS_CASH_DPD_MEAN", "avg", "_pos_dpd"),
+        ("POS_CASH_DPD_DEF_MEAN", "avg", "_pos_dpd_def"),
+    ),
 )
 INSTALLMENTS = HistorySource(
     "installments_payments",
     "_in_inst",
-    lambda: [
-        ("INSTALLMENTS_COUNT", _count_present("_in_inst", "_inst_id")),
-        ("INSTALLMENTS_LATE_RATE", F.avg("_inst_late")),
-        ("INSTALLMENTS_PAYMENT_DIFF_MEAN", F.avg("_inst_diff")),
-    ],
+    (
+        ("INSTALLMENTS_COUNT", "count", "_inst_id"),
+        ("INSTALLMENTS_LATE_RATE", "avg", "_inst_late"),
+        ("INSTALLMENTS_PAYMENT_DIFF_MEAN", "avg", "_inst_diff"),
+    ),
 )
 CARDS = HistorySource(
     "credit_card_balance",
     "_in_cc",
-    lambda: [
-        ("CC_COUNT", _count_present("_in_cc", "_cc_id")),
-        ("CC_BALANCE_MEAN", F.avg("_cc_balance")),
-        ("CC_UTILIZATION_MEAN", F.avg("_cc_util")),
-        ("CC_DPD_MEAN", F.avg("_cc_dpd")),
-    ],
+    (
+        ("CC_COUNT", "count", "_cc_id"),
+        ("CC_BALANCE_MEAN", "avg", "_cc_balance"),
+        ("CC_UTILIZATION_MEAN", "avg", "_cc_util"),
+        ("CC_DPD_MEAN", "avg", "_cc_dpd"),
+    ),
 )
+SOURCES = (BUREAU, PREVIOUS, POS_CASH, INSTALLMENTS, CARDS)
 
 
 def bureau_features(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
@@ -208,6 +215,13 @@ def credit_card_features(cards: DataFrame) -> DataFrame:
     return CARDS.features(card_rows(cards))
 
 
+def all_rows(credits: DataFrame, previous: DataFrame, pos_cash: DataFrame, installments: DataFrame,
+             cards: DataFrame) -> DataFrame:
+    """The projected rows of all history tables, each with its own measures and null for the others'."""
+    parts = [credits, previous_rows(previous), pos_cash_rows(pos_cash), installment_rows(installments), card_rows(cards)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def feature_store(
     bureau: DataFrame,
     bureau_balance: DataFrame,
@@ -222,19 +236,10 @@ def feature_store(
     included); the two cold-start flags are 1 when the applicant has any
     bureau, respectively previous-application, row.
     """
-    parts = [
-        bureau_rows(bureau, bureau_balance),
-        previous_rows(previous),
-        pos_cash_rows(pos_cash),
-        installment_rows(installments),
-        card_rows(cards),
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = all_rows(bureau_rows(bureau, bureau_balance), previous, pos_cash, installments, cards)
     aggregates = [
         expr.alias(name)
-        for source in (BUREAU, PREVIOUS, POS_CASH, INSTALLMENTS, CARDS)
+        for source in SOURCES
         for name, expr in source.aggregates
     ]
     aggregates += [
