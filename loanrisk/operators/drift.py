@@ -131,15 +131,20 @@ def drift_test(train: DataFrame, live: DataFrame, live_keys: DataFrame | None,
     ``live_keys`` restricts the test to features that occur as keys in the
     live data (None tests every feature).
     """
-    spark = train.sparkSession
-    n_live = live.count()
-    if n_live < minimum:
+    return drift_of_values(feature_values(train, features), live, features, live_keys, minimum, alpha)
+
+
+def drift_of_values(reference: DataFrame, live: DataFrame, features: Sequence[str], live_keys: DataFrame | None = None,
+                    minimum: int = config.DRIFT_MIN_ROWS, alpha: float = config.DRIFT_ALPHA) -> DataFrame:
+    """The drift test with the reference side given as ``FEATURE, VALUE``."""
+    spark = live.sparkSession
+    if live.count() < minimum:
         return spark.createDataFrame([], DRIFT_SCHEMA)
-    ks = ks_against_reference(feature_values(train, features), feature_values(live, features))
+    ks = ks_against_reference(reference, feature_values(live, features))
     names = spark.createDataFrame([(f,) for f in features], "FEATURE string")
     if live_keys is not None:
         names = names.join(live_keys.select("FEATURE"), "FEATURE")
-    train_n = feature_values(train, features).groupBy("FEATURE").agg(F.count("VALUE").cast("bigint").alias("_ntr"))
+    train_n = reference.groupBy("FEATURE").agg(F.count("VALUE").cast("bigint").alias("_ntr"))
     tested = names.join(ks, "FEATURE", "left").join(train_n, "FEATURE", "left").select(
         "FEATURE",
         F.coalesce("N_TRAIN", "_ntr", F.lit(0)).cast("bigint").alias("N_TRAIN"),
