@@ -2,8 +2,8 @@
 
     python -m loanrisk JOB TABLES_FOLDER [--out PATH] [--show N]
 
-JOB is the name of a function in ``loanrisk.plans.queries``,
-``loanrisk.plans.modeling`` or ``loanrisk.plans.streams`` taking
+JOB is the name of a function in ``queries``, ``modeling``, ``monitoring`` or
+``streams`` of ``loanrisk.plans`` taking
 ``(spark, tables_folder)``. The result is written as Parquet to ``--out``
 (overwriting) or, without it, its first ``--show`` rows are printed.
 """
@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from loanrisk.plans import modeling, queries, streams
+from loanrisk.plans import modeling, monitoring, queries, streams
 
-MODULES = (queries, modeling, streams)
+MODULES = (queries, modeling, monitoring, streams)
 
 
 def find_job(name: str):

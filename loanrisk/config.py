@@ -112,6 +112,19 @@ CARD_FEATURES = ["CC_COUNT", "CC_BALANCE_MEAN", "CC_UTILIZATION_MEAN", "CC_DPD_M
 HISTORY_FEATURES = (
     BUREAU_FEATURES + PREVIOUS_FEATURES + POS_CASH_FEATURES + INSTALLMENT_FEATURES + CARD_FEATURES
 )
+# History features that a request may bring along in its credit_history.
+SENT_HISTORY = [
+    "BUREAU_COUNT",
+    "BUREAU_ACTIVE_COUNT",
+    "BUREAU_CREDIT_SUM_DEBT_MEAN",
+    "BUREAU_CREDIT_DAY_OVERDUE_MAX",
+    "PREV_APP_COUNT",
+    "PREV_APP_APPROVED_RATE",
+    "PREV_APP_REFUSED_RATE",
+    "INSTALLMENTS_LATE_RATE",
+    "CC_UTILIZATION_MEAN",
+    "CC_DPD_MEAN",
+]
 HISTORY_FLAGS = ["HAS_BUREAU_HISTORY", "HAS_PREVIOUS_APPLICATION"]
 STORE_COLUMNS = [KEY] + HISTORY_FEATURES + HISTORY_FLAGS
 

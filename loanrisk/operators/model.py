@@ -21,7 +21,6 @@ from loanrisk import config
 from loanrisk.functions.columns import round4
 from loanrisk.operators import encode
 from loanrisk.operators.order_stats import auc_ks
-from loanrisk.workspace import table_exists
 
 KEY = config.KEY
 
@@ -174,11 +173,6 @@ def save_bundle(bundle: ModelBundle, path: str) -> None:
     ).write.mode("overwrite").parquet(f"{path}/manifest")
 
 
-def bundle_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete bundle is saved at ``path``; its manifest is written last."""
-    return table_exists(spark, f"{path.rstrip('/')}/manifest")
-
-
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     path = path.rstrip("/")
     model = GBTClassificationModel.load(f"{path}/model")

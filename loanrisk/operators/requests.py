@@ -23,7 +23,10 @@ ENUMS = {
     "FLAG_OWN_REALTY": ["Y", "N"],
 }
 
-PAYLOAD_SCHEMA = "rows array<struct<" + ", ".join(f"`{f}`: variant" for f in config.REQUEST_FIELDS) + ">>, end bigint"
+# An object of history features that a request may hold besides its fields.
+HISTORY_FIELD = "credit_history"
+PAYLOAD_SCHEMA = ("rows array<struct<" + ", ".join(f"`{f}`: variant" for f in [*config.REQUEST_FIELDS, HISTORY_FIELD])
+                  + ">>, end bigint")
 
 # Text that counts as a number.
 NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf(?:inity)?)\s*$"
@@ -70,6 +73,22 @@ def _category_error(field: str, v: Column) -> Column:
     return err
 
 
+def _history_error(v: Column) -> Column:
+    """A history that is there must be an object whose features are finite numbers or null."""
+    is_object = F.schema_of_variant(v).startswith("OBJECT<")
+    bad = F.lit(False)
+    for f in config.SENT_HISTORY:
+        value = F.try_variant_get(v, f"$.{f}", "variant")
+        t, d = F.schema_of_variant(value), F.try_variant_get(value, "$", "double")
+        finite = (t.isin(NUMERIC_TYPES) | t.startswith("DECIMAL")) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+        bad = bad | ~F.coalesce(finite | (t == "VOID"), F.lit(True))
+    return F.when(has_history(v) & (~is_object | bad), F.lit("type"))
+
+
+def has_history(v: Column) -> Column:
+    return v.isNotNull() & (F.schema_of_variant(v) != "VOID")
+
+
 def parse_payload(payload: Column) -> Column:
     """The payload's fields, or null unless it is exactly one JSON object.
 
@@ -95,8 +114,11 @@ def with_parsed(deliveries: DataFrame, payload_col: str = "payload") -> DataFram
     )
 
 
-def with_validation(deliveries: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``_req`` (parsed struct) and ``ERRORS`` (sorted failures, empty when valid)."""
+def with_validation(deliveries: DataFrame, payload_col: str = "payload", history: bool = False) -> DataFrame:
+    """Add ``_req`` (parsed struct) and ``ERRORS`` (sorted failures, empty when valid).
+
+    What a request holds as ``credit_history`` is checked only if ``history`` is true.
+    """
     parsed = with_parsed(deliveries, payload_col)
     malformed = F.col("_req").isNull()
     field_errors = []
@@ -104,6 +126,8 @@ def with_validation(deliveries: DataFrame, payload_col: str = "payload") -> Data
         v = F.col("_req")[f]
         err = _numeric_error(f, v) if f in config.NUMERIC_FEATURES else _category_error(f, v)
         field_errors.append(F.when(err.isNotNull(), F.concat(F.lit(f + ":"), err)))
+    if history:
+        field_errors.append(F.concat(F.lit(HISTORY_FIELD + ":"), _history_error(F.col("_req")[HISTORY_FIELD])))
     errors = F.when(malformed, F.array(F.lit(MALFORMED))).otherwise(
         F.array_sort(F.array_compact(F.array(*field_errors)))
     )
@@ -124,9 +148,19 @@ def typed_fields(parsed: str = "_req") -> list[Column]:
     return out
 
 
-def validate_requests(deliveries: DataFrame) -> DataFrame:
-    """Valid requests as typed rows, one per request_id, from its earliest valid delivery."""
-    checked = with_validation(deliveries)
+def sent_history(parsed: str = "_req") -> list[Column]:
+    """The history features that a request brings along, and whether it has a history at all."""
+    v = F.col(parsed)[HISTORY_FIELD]
+    return [*[F.try_variant_get(v, f"$.{f}", "double").alias(f) for f in config.SENT_HISTORY],
+            has_history(v).alias("USED_CREDIT_HISTORY")]
+
+
+def validate_requests(deliveries: DataFrame, history: bool = False) -> DataFrame:
+    """Valid requests as typed rows, one per request_id, from its earliest valid delivery.
+
+    With ``history``, the history features sent within the request follow.
+    """
+    checked = with_validation(deliveries, history=history)
     valid = checked.where(F.size("ERRORS") == 0)
     first = valid.groupBy("request_id").agg(
         F.min_by(F.struct("received_at", "SK_ID_CURR", "payload"), F.col("received_at")).alias("_d")
@@ -137,13 +171,13 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
         F.col("_d.SK_ID_CURR").alias("SK_ID_CURR"),
         parse_payload(F.col("_d.payload")).alias("_req"),
     )
-    return reparsed.select("request_id", "received_at", "SK_ID_CURR", *typed_fields())
+    return reparsed.select("request_id", "received_at", "SK_ID_CURR", *typed_fields(), *(sent_history() if history else []))
 
 
-def request_quarantine(deliveries: DataFrame) -> DataFrame:
+def request_quarantine(deliveries: DataFrame, history: bool = False) -> DataFrame:
     """Invalid deliveries with every broken rule, one per (request_id, received_at)."""
     collapsed = deliveries.groupBy("request_id", "received_at").agg(F.min("payload").alias("payload"))
-    checked = with_validation(collapsed)
+    checked = with_validation(collapsed, history=history)
     return checked.where(F.size("ERRORS") > 0).select(
         "request_id", "received_at", "ERRORS", F.col("payload").alias("PAYLOAD")
     )
@@ -169,15 +203,18 @@ def dedup_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def channel_rejection_rate(deliveries: DataFrame) -> DataFrame:
-    """Share of distinct requests per channel that have no valid delivery."""
-    checked = with_validation(deliveries)
-    per_request = checked.groupBy("channel", "request_id").agg(
-        F.max((F.size("ERRORS") == 0).cast("int")).alias("_any_valid")
+    """Share of requests per channel that have no valid delivery.
+
+    A request belongs to the channel that delivered it first; a valid delivery by
+    any channel makes it valid.
+    """
+    per_request = with_validation(deliveries).groupBy("request_id").agg(
+        F.min_by("channel", "received_at").alias("channel"), F.bool_and(F.size("ERRORS") > 0).alias("_rejected")
     )
     return per_request.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("N_REQUESTS"),
-        F.count_if(F.col("_any_valid") == 0).cast("bigint").alias("N_REJECTED"),
-        (F.count_if(F.col("_any_valid") == 0) / F.count(F.lit(1))).cast("double").alias("REJECT_RATE"),
+        F.count_if("_rejected").cast("bigint").alias("N_REJECTED"),
+        (F.count_if("_rejected") / F.count(F.lit(1))).cast("double").alias("REJECT_RATE"),
     )
 
 

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk import config
 from loanrisk.functions import columns
-from loanrisk.operators import encode, explain, model, order_stats, prepare, requests, split
+from loanrisk.operators import calibration, drift, encode, explain, model, order_stats, prepare, requests, split
 from loanrisk.plans import queries as q
 from loanrisk.sources import tables
-from loanrisk.workspace import fingerprint, input_signature, materialize, table_exists, work_dir
+from loanrisk.versions import Versions
+from loanrisk.workspace import fingerprint, input_signature, materialize, new_path, table_exists, work_dir
 
 KEY = config.KEY
 STORE_NUMERICS = config.HISTORY_FEATURES
@@ -33,13 +35,14 @@ def _runs_path(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/model_runs"
 
 
-def _bundle_path(spark: SparkSession, tables_dir: str, with_history: bool, params: dict) -> str:
+def _bundle_versions(spark: SparkSession, tables_dir: str, with_history: bool, params: dict) -> Versions:
+    """The published bundles for this input and these settings."""
     inputs = [tables.table_path(tables_dir, "application_train")]
     if with_history:
         inputs += [tables.table_path(tables_dir, t) for t in config.HISTORY_TABLES]
     signature = tuple(input_signature(spark, p) for p in inputs)
     name = fingerprint(signature, with_history, sorted(params.items()), sorted(config.GBT_PARAMS.items()))
-    return f"{work_dir(spark)}/bundles/{'history' if with_history else 'default'}-{name}"
+    return Versions(spark, f"{work_dir(spark)}/bundles/{'history' if with_history else 'default'}-{name}")
 
 
 # ----------------------------------------------------------- training data
@@ -88,9 +91,13 @@ def _history_training_frame(spark: SparkSession, tables_dir: str) -> tuple[DataF
 
 def train_bundle(spark: SparkSession, tables_dir: str, with_history: bool = False,
                  params: dict | None = None) -> tuple[model.ModelBundle, str]:
-    """Train on the present input, record the run and save the bundle; returns the fitted model's own bundle."""
+    """Train on the present input, record the run and publish the bundle; returns the fitted model's own bundle.
+
+    Every bundle gets a new folder, so jobs that use an earlier one aren't disturbed.
+    """
     params = dict(params or {})
-    path = _bundle_path(spark, tables_dir, with_history, params)
+    versions = _bundle_versions(spark, tables_dir, with_history, params)
+    path = f"{versions.path}/{uuid.uuid4().hex}"
     if with_history:
         frame, medians = _history_training_frame(spark, tables_dir)
         extra = STORE_NUMERICS + STORE_FLAGS
@@ -103,15 +110,17 @@ def train_bundle(spark: SparkSession, tables_dir: str, with_history: bool = Fals
     run.bundle.path = path
     model.append_run(run.metrics.withColumn("BUNDLE", F.lit(path)), _runs_path(spark))
     model.save_bundle(run.bundle, path)
+    versions.publish({"bundle": path}, after=versions.current()[0])
     return run.bundle, path
 
 
 def ensure_bundle(spark: SparkSession, tables_dir: str, with_history: bool = False,
                   params: dict | None = None) -> tuple[model.ModelBundle, str]:
-    """The saved bundle for this input and settings, trained and saved first when absent."""
-    path = _bundle_path(spark, tables_dir, with_history, dict(params or {}))
-    if not model.bundle_exists(spark, path):
+    """The published bundle for this input and settings, trained first when there is none."""
+    versions = _bundle_versions(spark, tables_dir, with_history, dict(params or {}))
+    if not versions.numbers():
         train_bundle(spark, tables_dir, with_history, params)
+    path = versions.current()[1]["bundle"]
     return model.load_bundle(spark, path), path
 
 
@@ -396,11 +405,20 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str, params: dict |
 # ---------------------------------------------------------- credit history
 
 
-def feature_store_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store features of each valid request's applicant; no match gives null features and 0 flags."""
-    valid = q.validate_requests(spark, tables_dir).select("request_id", "SK_ID_CURR")
-    store = q.stored_feature_store(spark, tables_dir).withColumn("_matched", F.lit(True))
-    joined = valid.join(store, "SK_ID_CURR", "left")
+def feature_store_for_requests(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> DataFrame:
+    """Store features of each valid request's applicant; no match gives null features and 0 flags.
+
+    The requested ids are written first. If they are few, Spark sends them to where the
+    store is instead of shuffling it. Requests without an applicant take no part in
+    the lookup. ``valid`` are the valid requests, if they have been written already.
+    """
+    if valid is None:
+        valid = materialize(q.validate_requests(spark, tables_dir).select("request_id", KEY), new_path(spark, "requests"))
+    requested = valid.select("request_id", KEY)
+    ids = materialize(requested.select(KEY).where(F.col(KEY).isNotNull()).distinct(), new_path(spark, "requested"))
+    store = q.stored_feature_store(spark, tables_dir).join(ids, KEY, "left_semi").withColumn("_matched", F.lit(True))
+    known = requested.where(F.col(KEY).isNotNull()).join(store, KEY, "left")
+    joined = known.unionByName(requested.where(F.col(KEY).isNull()), allowMissingColumns=True)
     return joined.select(
         "request_id",
         "SK_ID_CURR",
@@ -410,18 +428,136 @@ def feature_store_for_requests(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def score_requests_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score valid requests with the history model, filling history gaps with the stored medians."""
-    bundle, path = ensure_bundle(spark, tables_dir, with_history=True)
-    inputs = _valid_inputs(spark, tables_dir)
-    store = feature_store_for_requests(spark, tables_dir).drop("SK_ID_CURR")
-    joined = inputs.join(store, "request_id")
-    filled = prepare.fill_numeric(joined, bundle.medians, STORE_NUMERICS)
+def score_with_history(spark: SparkSession, inputs: DataFrame, bundle: model.ModelBundle, path: str) -> DataFrame:
+    """Score model inputs that have history features beside them, filling gaps with the stored medians."""
+    filled = prepare.fill_numeric(inputs, bundle.medians, STORE_NUMERICS)
     scored = score_frame(spark, filled, bundle, path, ["request_id", "SK_ID_CURR", "USED_CREDIT_HISTORY"])
     return scored.select("request_id", "SK_ID_CURR", *SCORE_COLUMNS, F.col("USED_CREDIT_HISTORY")
                          .alias("used_credit_history"))
 
 
+def score_requests_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score valid requests with the history model, adding the history of those whose applicant has any."""
+    bundle, path = ensure_bundle(spark, tables_dir, with_history=True)
+    valid = materialize(q.validate_requests(spark, tables_dir), new_path(spark, "requests"))
+    store = feature_store_for_requests(spark, tables_dir, valid).drop("SK_ID_CURR")
+    return score_with_history(spark, _valid_inputs(spark, tables_dir, valid).join(store, "request_id"), bundle, path)
+
+
+def score_requests_sent_history(spark: SparkSession, tables_dir: str, model_tables: str | None = None) -> DataFrame:
+    """Score valid requests by the credit history sent within them; the store isn't looked at.
+
+    A request may hold ``credit_history``, an object with any of ten features of the
+    store. Invalid requests, among them those with a bad ``credit_history``, are
+    written to a quarantine table with all their errors. ``model_tables`` is the
+    folder that the model is trained on, if it isn't that of the requests.
+    """
+    bundle, path = ensure_bundle(spark, model_tables or tables_dir, with_history=True)
+    deliveries = tables.read_table(spark, tables_dir, "score_requests")
+    out = f"{work_dir(spark)}/scoring/{fingerprint(tables_dir)}"
+    tables.write_table(requests.request_quarantine(deliveries, history=True), f"{out}/quarantine_sent_history")
+    valid = materialize(requests.validate_requests(deliveries, history=True), new_path(spark, "requests"))
+    sent = valid.withColumns({c: F.lit(None).cast("double") for c in STORE_NUMERICS if c not in config.SENT_HISTORY})
+    given = sent.withColumns({
+        "HAS_BUREAU_HISTORY": F.col("BUREAU_COUNT").isNotNull().cast("int"),
+        "HAS_PREVIOUS_APPLICATION": F.col("PREV_APP_COUNT").isNotNull().cast("int"),
+    })
+    return score_with_history(spark, requests.with_scoring_inputs(given), bundle, path)
+
+
+# ------------------------------------------------------------- calibration
+
+
+def score_requests_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions on valid requests by probabilities that match default rates, beside those by the model's own.
+
+    The calibration is fitted on the validation part and saved with its model.
+    """
+    bundle, path = ensure_bundle(spark, tables_dir)
+    saved = f"{path}/calibration"
+    if not table_exists(spark, saved):
+        calibration.fit_calibration(validation_scores(spark, tables_dir)).write().overwrite().save(saved)
+    rows = _valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    scored = model.positive_probability(bundle.model, rows).select("request_id", "P")
+    return calibration.with_calibrated(scored, IsotonicRegressionModel.load(saved)).select(
+        "request_id", "P", "CALIBRATED_P", columns.decision(F.col("CALIBRATED_P")).alias("DECISION"),
+        columns.decision(F.col("P")).alias("UNCALIBRATED_DECISION"))
+
+
+# ----------------------------------------------------------------- release
+
+
+def replay_logged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every logged request again with the current model and count how many decisions change."""
+    bundle, _ = ensure_bundle(spark, tables_dir)
+    log = drift.expand_prediction_log(tables.read_table(spark, tables_dir, "prediction_log"))
+    filled = prepare.fill_categories(log).fillna(0, config.NUMERIC_FEATURES)
+    rows = requests.with_scoring_inputs(filled).select("model_version", "probability_of_default", bundle.features().alias("FEATURES"))
+    old, new = F.col("probability_of_default"), F.col("P")
+    return model.positive_probability(bundle.model, rows).groupBy(
+        "model_version", columns.decision(old).alias("OLD_DECISION"), columns.decision(new).alias("NEW_DECISION")
+    ).agg(F.count("*").alias("N"), F.avg(old).alias("MEAN_OLD_P"), F.avg(new).alias("MEAN_NEW_P"))
+
+
+def service_versions(spark: SparkSession, tables_dir: str) -> Versions:
+    """The models that were put into service for this input folder, each as ``{"model": name, "bundle": path}``.
+
+    To go back to an earlier one, publish its record again.
+    """
+    return Versions(spark, f"{work_dir(spark)}/service/{fingerprint(tables_dir)}")
+
+
+def release_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the models with and without credit history on the validation part and put the better one into service.
+
+    New customers, who have no history, are also compared apart from the others.
+    """
+    applicants = materialize(applications_with_history(spark, tables_dir), new_path(spark, "applicants"))
+    is_new = (F.col("HAS_BUREAU_HISTORY") == 0) & (F.col("HAS_PREVIOUS_APPLICATION") == 0)
+    segments = F.array(F.lit("all"), F.when(is_new, "new").otherwise("known"))
+    scored, paths = [], {}
+    for name in ("application", "history"):
+        bundle, paths[name] = ensure_bundle(spark, tables_dir, with_history=name == "history")
+        held_out = _split_of(spark, tables_dir, bundle).where(F.col("PART") == "validation").select(KEY)
+        gaps = [c for c in bundle.extra if c in STORE_NUMERICS]
+        rows = prepare.fill_numeric(applicants.join(held_out, KEY), bundle.medians, gaps).select(
+            config.TARGET, segments.alias("segments"), bundle.features().alias("FEATURES"))
+        scores = model.positive_probability(bundle.model, rows).select("segments", config.TARGET, "P")
+        scored.append(materialize(scores, new_path(spark, "held_out")).withColumn("MODEL", F.lit(name)))
+    both = scored[0].unionByName(scored[1]).select(
+        F.explode("segments").alias("SEGMENT"), "MODEL", config.TARGET, "P").withColumn("_group", F.concat_ws("/", "MODEL", "SEGMENT"))
+    found = {r["_group"]: r for r in order_stats.auc_ks(both, "_group", "P", config.TARGET).collect()}
+    auc = {name: found[f"{name}/all"]["AUC"] or 0.0 for name in paths}
+    best = "history" if auc["history"] > auc["application"] else "application"
+    service = service_versions(spark, tables_dir)
+    number, record = service.current()
+    if record != {"model": best, "bundle": paths[best]}:
+        service.publish({"model": best, "bundle": paths[best]}, after=number)
+    report = []
+    for name in paths:
+        for segment in ("all", "new", "known"):
+            r = found.get(f"{name}/{segment}")
+            sizes = (r["N_POS"] + r["N_NEG"], r["N_POS"], r["AUC"], r["KS"]) if r else (0, 0, None, None)
+            report.append((name, segment, *sizes, name == best))
+    return spark.createDataFrame(report, "MODEL string, SEGMENT string, N bigint, N_DEFAULTS bigint, AUC double, "
+                                         "KS_STATISTIC double, IN_SERVICE boolean")
+
+
+def score_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score valid requests with the model in service; one that is released meanwhile is used from the next run on."""
+    _, record = service_versions(spark, tables_dir).current()
+    if not record:
+        raise ValueError("no model has been put into service for these tables")
+    bundle, path = model.load_bundle(spark, record["bundle"]), record["bundle"]
+    valid = materialize(q.validate_requests(spark, tables_dir), new_path(spark, "requests"))
+    inputs = _valid_inputs(spark, tables_dir, valid)
+    if record["model"] == "history":
+        store = feature_store_for_requests(spark, tables_dir, valid).drop("SK_ID_CURR", "USED_CREDIT_HISTORY")
+        inputs = prepare.fill_numeric(inputs.join(store, "request_id"), bundle.medians, STORE_NUMERICS)
+    scored = score_frame(spark, inputs, bundle, path, ["request_id", "SK_ID_CURR"])
+    return scored.select("request_id", "SK_ID_CURR", *SCORE_COLUMNS)
+
+
 # ------------------------------------------------------------- explanation
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanrisk import config
 from loanrisk.functions import columns
 from loanrisk.functions.ks_exact import EXACT_MAX_N, exact_ks_pvalue
-from loanrisk.operators import approx, drift, encode, history, order_stats, prepare, requests, split
+from loanrisk.operators import approx, arrears, drift, encode, history, order_stats, prepare, requests, split
 from loanrisk.sources import csv_extracts, tables
 from loanrisk.workspace import fingerprint, input_signature, materialize, new_path, table_exists, work_dir
 
@@ -77,6 +77,21 @@ def credit_card_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.credit_card_features(tables.read_table(spark, tables_dir, "credit_card_balance"))
 
 
+def _raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """All columns of a history table, with declared types."""
+    return tables.read_table(spark, tables_dir, name, csv_extracts.RAW_COLUMNS[name])
+
+
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How credits at other lenders move between payment states from month to month."""
+    return arrears.roll_rates(_raw_table(spark, tables_dir, "bureau_balance"))
+
+
+def installment_arrears(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each applicant still owes on instalments and how late they paid."""
+    return arrears.installment_arrears(_raw_table(spark, tables_dir, "installments_payments"))
+
+
 def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 27-column feature store as a lazy plan (not written)."""
     return _store(spark, tables_dir)

@@ -23,7 +23,10 @@ from loanrisk.plans import streams
 def folder(tmp_path_factory):
     """A writable copy of the smallest tables, and five trees instead of hundreds."""
     target = tmp_path_factory.mktemp("tables") / "sf"
-    shutil.copytree(data_dir("sf0.001"), target)
+    target.mkdir()
+    for table in Path(data_dir("sf0.001")).iterdir():
+        # Contents only, as the given tables may be read-only.
+        shutil.copyfile(table, target / table.name)
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(config.GBT_PARAMS, "maxIter", 5)
         yield str(target)
@@ -184,7 +187,7 @@ def test_replaced_inputs_give_new_results(spark, folder):
     trained = m.train_default_model(spark, folder).first()["N_TRAIN"]
     m.train_default_model(spark, folder)
     assert spark.read.parquet(m._runs_path(spark)).count() == runs + 2
-    shutil.copy(Path(data_dir("sf0.01")) / "application_train.parquet", f"{folder}/application_train.parquet")
+    shutil.copyfile(Path(data_dir("sf0.01")) / "application_train.parquet", f"{folder}/application_train.parquet")
     assert q.prepare_applications(spark, folder).count() > before
     assert m.model_info(spark, folder).first()["N_TRAIN"] > trained
     saved = m.model_bundle_roundtrip(spark, folder)

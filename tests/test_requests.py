@@ -157,16 +157,28 @@ def test_channel_rejection_matches_independent_rules(spark):
 
     deliveries = tables.read_table(spark, data_dir("odd"), "score_requests")
     got = {r["channel"]: (r["N_REQUESTS"], r["N_REJECTED"]) for r in requests.channel_rejection_rate(deliveries).collect()}
-    valid_any = defaultdict(bool)
+    by_request = defaultdict(list)
     for r in deliveries.collect():
-        valid_any[(r["channel"], r["request_id"])] |= not _python_errors(r["payload"])
+        by_request[r["request_id"]].append(r)
     expected = defaultdict(lambda: [0, 0])
-    for (channel, _), ok in valid_any.items():
-        expected[channel][0] += 1
-        expected[channel][1] += 0 if ok else 1
+    for rows in by_request.values():
+        first = min(rows, key=lambda r: r["received_at"])["channel"]
+        expected[first][0] += 1
+        expected[first][1] += all(_python_errors(r["payload"]) != [] for r in rows)
     assert got == {c: tuple(v) for c, v in expected.items()}
 
 
+def test_request_over_two_channels(spark):
+    """The deliveries are made up for the test from a valid payload of the request table."""
+    good, day = json.dumps(_first_valid()), dt.datetime(2026, 9, 1)
+    rows = [(1, 2, "app", good), (1, 1, "web", "{}"), (2, 1, "web", "{}"), (2, 5, "app", "[]"), (3, 1, "app", good)]
+    deliveries = spark.createDataFrame(
+        [(i, day + dt.timedelta(minutes=m), None, 7, channel, payload) for i, m, channel, payload in rows],
+        tables.spark_schema("score_requests"))
+    got = {r["channel"]: (r["N_REQUESTS"], r["N_REJECTED"]) for r in requests.channel_rejection_rate(deliveries).collect()}
+    assert got == {"web": (2, 1), "app": (1, 0)}
+
+
 def test_valid_requests_typed_like_an_independent_parse(spark):
     deliveries = tables.read_table(spark, data_dir("sf0.01"), "score_requests").collect()
     earliest = {}
