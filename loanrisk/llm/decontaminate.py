@@ -158,6 +158,12 @@ def _automata(items: DataFrame, window: int) -> list:
 SPANS = T.ArrayType(T.ArrayType(T.LongType()))
 
 
+def _matches(words: list[bytes], automata: list) -> tuple[list[tuple[int, int]], set[str]]:
+    """Merged spans of words inside windows of any automaton, and the items that have them."""
+    found = [a.value.matches(words) for a in automata]
+    return _merged([s for spans, _ in found for s in spans]), set().union(*(ids for _, ids in found))
+
+
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with ``n_words``, ``item_spans`` and ``item_ids``.
 
@@ -169,24 +175,18 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     """
     fields = [T.StructField("n_words", T.LongType()), T.StructField("item_spans", SPANS),
               T.StructField("item_ids", T.ArrayType(T.StringType()))]
-    found = docs.drop(*(f.name for f in fields))
-    for automaton in _automata(items, window):
-        def scan(batch: pa.RecordBatch, automaton=automaton) -> list[pa.Array]:
-            names, rows = batch.schema.names, []
-            before = (zip(*(batch.column(names.index(f.name)).to_pylist() for f in fields[1:]))
-                      if "item_spans" in names else None)
-            for text in batch.column(names.index("text")).cast(pa.binary()):
-                words = words_of(text.as_py())
-                spans, ids = automaton.value.matches(words)
-                if before:
-                    more, others = next(before)
-                    spans, ids = _merged(spans + [tuple(s) for s in more]), ids.union(others)
-                rows.append((len(words), spans, sorted(ids)))
-            kinds = [pa.int64(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())]
-            return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-
-        found = with_columns_from(found, "text", fields, scan)
-    return found
+    automata = _automata(items, window)
+
+    def scan(part: pa.RecordBatch) -> list[pa.Array]:
+        rows = []
+        for text in part.column(part.schema.get_field_index("text")).cast(pa.binary()):
+            words = words_of(text.as_py())
+            spans, ids = _matches(words, automata)
+            rows.append((len(words), spans, sorted(ids)))
+        kinds = [pa.int64(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())]
+        return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+
+    return with_columns_from(docs.drop(*(f.name for f in fields)), "text", fields, scan)
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -206,24 +206,23 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     Where a cut brings words together that form a window again, they are cut
     too. Documents without a window are returned as they are.
     """
-    found = find_items(docs, items, window)
-    hit = F.aggregate("item_spans", F.lit(0).cast("long"), lambda n, s: n + F.get(s, 1) - F.get(s, 0))
-    kept = found.where((hit == 0) | (hit <= F.lit(max_coverage) * F.col("n_words")))
-    automata = _automata(items, window)
-
-    def clean(batch: pa.RecordBatch) -> list[pa.Array]:
-        names = batch.schema.names
-        texts = batch.column(names.index("text")).to_pylist()
-        for i, spans in enumerate(batch.column(names.index("item_spans")).to_pylist()):
-            text = texts[i].encode() if spans else b""
-            while spans:
+    automata, covered = _automata(items, window), "__covered"
+
+    def clean(part: pa.RecordBatch) -> list[pa.Array]:
+        texts, gone = [], []
+        for value in part.column(part.schema.get_field_index("text")).cast(pa.binary()):
+            text = value.as_py()
+            words = words_of(text)
+            spans, _ = _matches(words, automata)
+            gone.append(sum(last - first for first, last in spans) > max_coverage * len(words))
+            while spans and not gone[-1]:
                 text = cut_words(text, spans)
-                words = words_of(text)
-                spans = _merged([s for a in automata for s in a.value.matches(words)[0]])
-                texts[i] = text.decode()
-        return [pa.array(texts, pa.string())]
+                spans, _ = _matches(words_of(text), automata)
+            texts.append(text)
+        return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(gone, pa.bool_())]
 
-    return with_columns_from(kept, "text", [T.StructField("text", T.StringType())], clean).select(docs.columns)
+    fields = [T.StructField("text", T.StringType()), T.StructField(covered, T.BooleanType())]
+    return with_columns_from(docs, "text", fields, clean).where(~F.col(covered)).select(docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
