@@ -9,6 +9,7 @@ its token budget allows at the bucket's length.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,29 @@ BATCH_TOKENS = 65_536
 #: How texts are cut before merges, for the vocabulary in rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the split pattern would need too deep a search for. It cuts off a run's last character.
+LONG_BLANKS = re.compile("[\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class TokenCounter:
+    """Counts the tokens of texts by a byte-level vocabulary of ranks."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as f:
+            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=known, special_tokens={})
+
+    def __call__(self, text: str) -> int:
+        n = at = 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))
+            n += len(self.words.encode_ordinary(text[at:run.start()])) + len(self.blanks.encode_ordinary(text[run.start():end]))
+            at = end
+        return n + len(self.words.encode_ordinary(text[at:]))
+
 
 def token_counts(docs: DataFrame, ranks: str, keep: list[str]) -> DataFrame:
     """The columns ``keep`` and ``n_tokens`` of every whole text by a byte-level vocabulary of ranks; null has none."""
@@ -33,13 +57,9 @@ def token_counts(docs: DataFrame, ranks: str, keep: list[str]) -> DataFrame:
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(ranks, "rb") as f:
-            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
+        count = TokenCounter(ranks)
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(len(keep))]
+            counts = [count(t.as_py() or "") for t in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], schema.names)
 
     return rows.mapInArrow(run, schema)

@@ -8,7 +8,8 @@ from itertools import combinations
 
 import pytest
 
-from loanrisk.llm.packing import best_boundaries, pack, pack_documents
+from loanrisk.llm.packing import TokenCounter, best_boundaries, pack, pack_documents
+from loanrisk.llm.token_store import tokenizer_file
 
 
 def padding(histogram, ends):
@@ -51,3 +52,23 @@ def test_documents_with_odd_texts(spark):
                                  "doc_id long, text string, batch int")
     assert sorted((r.doc_id, r.n_tokens) for r in pack_documents(docs).collect()) == [(3, 2), (4, 2)]
     assert pack_documents(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", "\t", "\u3000"])
+def test_long_runs_of_blanks(blank):
+    count = TokenCounter(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for n in (9_999, 10_000, 12_345):
+        for text in (blank * n, f"a{blank * n}b", f"{blank * n}b c", f"a {blank * n}", f"a{blank * n}\n.{blank * n}"):
+            assert count(text) == len(count.words.encode_ordinary(text))
+
+
+def test_millions_of_blanks(spark):
+    count = TokenCounter(tokenizer_file("byte_bpe_50k.tiktoken"))
+    # Pieces of equal runs repeat, so a long run's count follows from shorter ones.
+    rows = []
+    for i, blank in enumerate(" \n"):
+        shorter = [len(count.words.encode_ordinary(blank * n)) for n in (10_240, 20_480)]
+        rows.append((i, blank * 3_072_000, shorter[0] + 299 * (shorter[1] - shorter[0])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected long")
+    found = pack_documents(docs).groupBy("doc_id").sum("n_tokens").collect()
+    assert {r[0]: r[1] for r in found} == {i: n for i, _, n in rows}
