@@ -7,7 +7,11 @@ from collections import defaultdict
 
 import pytest
 
+from conftest import data_dir
+from loanrisk.llm import token_totals
+from loanrisk.llm.packing import TokenCounter
 from loanrisk.llm.scratch import Scratch
+from loanrisk.llm.token_store import tokenizer_file
 from loanrisk.llm.token_totals import TokenTotals, changes, count_by_group
 
 COUNTS = "source string, lang string, tokenizer_version string, n_tokens long"
@@ -32,8 +36,36 @@ def test_totals_follow_the_changes(spark):
             expected[source, lang, version][1] += n
         found = {tuple(r)[:3]: list(r)[3:] for r in totals.read().collect()}
         assert found == dict(expected)
-    with pytest.raises(ValueError):
-        totals.commit("../x", signed)
+
+
+def test_failed_and_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(token_totals, "MOST_TABLES", 3)
+    totals = TokenTotals(spark, Scratch(spark, "test").path("totals"))
+    assert totals.read().collect() == []
+    for i in range(8):
+        one = changes(None, spark.createDataFrame([("a", None, "v1", i), ("b", "en", "v1", None)], COUNTS))
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(totals.versions, "publish", stopped)
+            totals.commit(f"batch {i}", one)
+        totals.commit(f"batch {i}", one)
+        totals.commit(f"batch {i // 2}", one)
+        assert len(totals.versions.current()[1]["tables"]) <= 3
+    assert {tuple(r) for r in totals.read().collect()} == {("a", None, "v1", 8, 28), ("b", "en", "v1", 8, 0)}
+
+
+def stopped(*args, **named):
+    raise RuntimeError("stopped before the batch was published")
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_corpus_totals_equal_a_recount(spark, name):
+    docs = spark.read.parquet(f"{data_dir(name)}/documents.parquet")
+    count, expected = TokenCounter(tokenizer_file("byte_bpe_50k.tiktoken")), defaultdict(lambda: [0, 0])
+    for r in docs.collect():
+        expected[r.source, r.lang, "byte_bpe_50k"][0] += 1
+        expected[r.source, r.lang, "byte_bpe_50k"][1] += count(r.text or "")
+    found = {tuple(r)[:3]: list(r)[3:] for r in token_totals.corpus_token_totals(spark, data_dir(name)).collect()}
+    assert found == dict(expected)
 
 
 def test_counts_of_odd_texts(spark):
