@@ -21,7 +21,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 1024
+BLOCK_IDS = 256
 #: Magic, frequency bits, ids in a block, ids, distinct ids, bytes of the deflated table.
 HEADER = struct.Struct("<4sBIQII")
 MAGIC = b"TID1"
@@ -121,6 +121,18 @@ def _frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
     return scaled, bits
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, the place of each id among them, and their counts."""
+    if not len(ids) or ids.max() >= 1 << 20:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    # Ids of a vocabulary need no sorting.
+    counts = np.bincount(ids)
+    used = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int64)
+    places[used] = np.arange(len(used))
+    return used, places[ids], counts[used]
+
+
 def _narrow(low, span, start, width, shift):
     """The next interval, and which blocks now give out or take in a word."""
     unit = span >> shift
@@ -137,7 +149,7 @@ def _narrow(low, span, start, width, shift):
 def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     """Code ids (unsigned 32-bit) as one segment."""
     ids = np.ascontiguousarray(ids, "<u4")
-    used, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    used, ranks, counts = _distinct(ids)
     table = zlib.compress(used.astype("<u4").tobytes() + counts.astype("<u4").tobytes())
     if not len(ids):
         return HEADER.pack(MAGIC, 0, block_ids, 0, 0, len(table)) + table

@@ -14,20 +14,21 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanrisk.llm.arrow_rows import parts_of
 from loanrisk.llm.scratch import Scratch
 from loanrisk.llm.token_coder import decode, encode
 
 END_ID = 2
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = 1 << 21
-#: Words whose ids a Python worker remembers.
+#: Pieces of words whose ids a Python worker remembers.
 WORDS_KEPT = 1 << 20
 SEGMENT = "first_doc long, n_ids long, doc_ids array<long>, lengths array<long>, data binary"
 
@@ -37,23 +38,30 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-#: Words of printable Latin-1 characters, which Unicode normalisation leaves alone.
-LATIN_WORD = re.compile("[!-~\u00a1-\u00ff]+")
-#: The pieces that the tokenizer cuts lower-cased Latin-1 words into: word endings after an apostrophe,
+#: Text of printable Latin-1 characters and white space, which Unicode normalisation leaves alone.
+LATIN = re.compile("[\t-\r !-~\u00a1-\u00ff]*")
+#: The pieces that the tokenizer cuts lower-cased Latin-1 text into: word endings after an apostrophe,
 #: letters, single digits, other characters.
 LATIN_PIECES = re.compile("'(?:[stmd]|re|ve|ll)|[a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff]+"
                           "|[0-9\u00b2\u00b3\u00b9\u00bc-\u00be]"
-                          "|[^a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff0-9\u00b2\u00b3\u00b9\u00bc-\u00be]+")
+                          "|[^\t-\r a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff0-9\u00b2\u00b3\u00b9\u00bc-\u00be]+")
+
+
+def pieces_of(text: str) -> list[str]:
+    """Parts of a text that no token reaches out of; words with other than Latin-1 characters are left whole."""
+    if LATIN.fullmatch(text) and "<|" not in text:
+        return LATIN_PIECES.findall(text.lower())
+    words = re.findall("[^\t-\r ]+", text)
+    return list(chain.from_iterable(
+        LATIN_PIECES.findall(w.lower()) if LATIN.fullmatch(w) and "<|" not in w else [w] for w in words))
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops case and white space, each different piece of a word once.
+    """Encodes texts with a tokenizer that drops case and white space, each different piece of a text once.
 
-    As white space always ends a token, the ids of a text are those of its words
-    in a row. No token crosses from letters to digits or signs either, so a word
-    in a new spelling ("Word," after "word") is put together from pieces known
-    before. Words with other than Latin-1 characters, or with what might be a
-    special token, are one piece.
+    White space always ends a token, and no token crosses from letters to digits or
+    signs, so the ids of a text are those of its pieces in a row. Printable ASCII goes
+    straight to the merges, as nothing before them would change or cut it.
     """
 
     def __init__(self, path: str):
@@ -61,49 +69,26 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.starts, self.ids, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 14, "<u4"), 0
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, 4 bytes an id."""
-        parts = [LATIN_PIECES.findall(w.lower()) if LATIN_WORD.fullmatch(w) and "<|" not in w else [w] for w in words]
-        new = list(set(chain.from_iterable(parts)).difference(self.pieces))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update(zip(new, [array("I", e.ids).tobytes() for e in encoded]))
-        return [b"".join(map(self.pieces.__getitem__, word)) for word in parts]
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._word_ids([w.decode() for w in words])
-        n, new = len(self.places), np.frombuffer(b"".join(found), np.uint32)
-        ends = self.used + np.cumsum([len(ids) // 4 for ids in found])
-        while n + len(words) >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        while self.used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.starts[n + 1:n + 1 + len(words)] = ends
-        self.ids[self.used:self.used + len(new)] = new
-        self.used += len(new)
-        self.places.update(zip(words, range(n, n + len(words))))
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        """The ids of one UTF-8 text."""
-        if len(self.places) > WORDS_KEPT:
-            self._forget()
-        words = text.split()
-        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(at < 0)
-        if len(missing):
-            new = [words[i] for i in missing.tolist()]
-            self._learn(list(dict.fromkeys(new)))
-            at[missing] = [self.places[w] for w in new]
-        first = self.starts[at]
-        sizes = self.starts[at + 1] - first
-        ends = np.cumsum(sizes)
-        return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Note the ids of new pieces, 4 bytes an id."""
+        merge, others = self.tokenizer.model.tokenize, []
+        for piece in pieces:
+            if piece.isascii() and piece.isprintable() and "<|" not in piece:
+                self.known[piece] = array("I", [token.id for token in merge(piece)]).tobytes()
+            else:
+                others.append(piece)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, [array("I", e.ids).tobytes() for e in encoded]))
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        cut = list(map(pieces_of, texts))
+        self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in cut]
 
 
 @lru_cache(maxsize=1)
@@ -130,18 +115,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             return pa.RecordBatch.from_arrays(columns, ["first_doc", "n_ids", "doc_ids", "lengths", "data"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder(text.as_py() or b""), np.uint32(end_id)).astype("<u4")
-                held.append(ids)
-                docs_held.append(doc)
-                n += len(ids)
-                if n >= SEGMENT_IDS:
-                    yield segment()
-                    held, docs_held, n = [], [], 0
+            for part in parts_of(batch, "text"):
+                docs_in, texts = (c.to_pylist() for c in part.columns)
+                for doc, ids in zip(docs_in, encoder([t or "" for t in texts])):
+                    held.append(np.append(ids, np.uint32(end_id)))
+                    docs_held.append(doc)
+                    n += len(ids) + 1
+                    if n >= SEGMENT_IDS:
+                        yield segment()
+                        held, docs_held, n = [], [], 0
         if held:
             yield segment()
 
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, SEGMENT).write.parquet(path))
 
 

@@ -44,7 +44,7 @@ def test_long_runs_shrink_and_damage_shows():
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\x0b\x1c\x85 'sΣςéİ<|>"))))
 def test_word_by_word_equals_whole_text(text):
-    assert BY_WORD(text.encode()).tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert BY_WORD([text])[0].tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 def test_store_of_odd_documents(spark, monkeypatch):
