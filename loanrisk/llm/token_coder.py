@@ -29,7 +29,7 @@ WORD = np.uint64(32)
 LOW_WORD = np.uint64(2**32 - 1)
 #: Weights are out of 256; 8 always stay with order 0.
 MIX = 256
-TABLE_BITS = 9
+TABLE_BITS = 7
 #: How surely (0 to 3) a table entry is kept, after it was right and after it was wrong.
 SURER = np.array([[0, 0, -1, -1], [1, 1, 1, 0]], np.int32)
 
