@@ -3,6 +3,9 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of strings, one expression however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

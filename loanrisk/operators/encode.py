@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk import config
@@ -60,14 +62,6 @@ def vocabulary_entries(vocabulary: DataFrame, categoricals: Sequence[str] = conf
     return sorted(entries, key=lambda e: (order[e.column], e.position))
 
 
-def one_hot_columns(entries: Sequence[VocabularyEntry]) -> list[Column]:
-    """One 0/1 double column per vocabulary entry; an unseen value is 0 everywhere."""
-    return [
-        F.when(F.col(e.column) == F.lit(e.value), F.lit(1.0)).otherwise(F.lit(0.0)).alias(e.encoded_name)
-        for e in entries
-    ]
-
-
 def feature_names(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None,
                   extra: Sequence[str] = ()) -> list[str]:
     """Display names of the model input: numerics, sentinel flag, extra columns, encoded categories."""
@@ -75,14 +69,29 @@ def feature_names(entries: Sequence[VocabularyEntry], numerics: Sequence[str] |
     return numerics + [config.SENTINEL_FLAG] + list(extra) + [e.encoded_name for e in entries]
 
 
-def feature_array(entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None,
-                  extra: Sequence[str] = ()) -> Column:
-    """The model input as ``array<double>``: numerics, flag, extra columns, one-hot entries; no scaling."""
+def with_input_vector(df: DataFrame, entries: Sequence[VocabularyEntry], numerics: Sequence[str] | None = None,
+                      extra: Sequence[str] = ()) -> DataFrame:
+    """Add ``FEATURES``, the model input as a vector: numerics, flag, extra columns, one-hot entries; no scaling.
+
+    Each category is found in a hash table and takes one place in a sparse vector, so
+    neither the plan nor a row grows with the vocabulary. An unseen or null
+    category is 0 everywhere; a null number becomes NaN.
+    """
     numerics = list(config.NUMERIC_FEATURES) if numerics is None else list(numerics)
-    parts = [F.col(f).cast("double") for f in numerics] + [F.col(config.SENTINEL_FLAG).cast("double")]
-    parts += [F.col(f).cast("double") for f in extra]
-    parts += [F.when(F.col(e.column) == F.lit(e.value), F.lit(1.0)).otherwise(F.lit(0.0)) for e in entries]
-    return F.array(*parts)
+    levels: dict[str, list[str]] = {}
+    for e in entries:
+        levels.setdefault(e.column, []).append(e.value)
+    positions, encoded = [f"_position_{c}" for c in levels], [f"_encoded_{c}" for c in levels]
+    out = df
+    # Unseen values get a level of their own, the last one, which the encoder leaves out.
+    for (column, values), position in zip(levels.items(), positions, strict=True):
+        out = StringIndexerModel.from_labels(values, inputCol=column, outputCol=position, handleInvalid="keep").transform(out)
+    if levels:
+        out = OneHotEncoder(inputCols=positions, outputCols=encoded, dropLast=True).fit(out).transform(out)
+    inputs = [*numerics, config.SENTINEL_FLAG, *extra, *encoded]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="FEATURES", handleInvalid="keep")
+    # Without the encoder's notes on the inputs, trees split all of them by threshold, as the contributions expect.
+    return assembler.transform(out).drop(*positions, *encoded).withMetadata("FEATURES", {})
 
 
 def check_filled(medians: dict[str, float | None], numerics: Sequence[str]) -> None:
@@ -93,10 +102,11 @@ def check_filled(medians: dict[str, float | None], numerics: Sequence[str]) -> N
 
 def feature_vectors(prepared: DataFrame, entries: Sequence[VocabularyEntry],
                     medians: dict[str, float | None], numerics: Sequence[str] | None = None) -> DataFrame:
-    """One row per applicant with TARGET and the FEATURES array."""
+    """One row per applicant with TARGET and the model input as an array, ``FEATURES``."""
     numerics = list(config.NUMERIC_FEATURES) if numerics is None else list(numerics)
     check_filled(medians, numerics)
-    return prepared.select(KEY, config.TARGET, feature_array(entries, numerics).alias("FEATURES"))
+    rows = with_input_vector(prepared, entries, numerics)
+    return rows.select(KEY, config.TARGET, vector_to_array("FEATURES").alias("FEATURES"))
 
 
 def default_rate_by_category(prepared: DataFrame,

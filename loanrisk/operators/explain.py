@@ -30,11 +30,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk import config
+from loanrisk.functions.columns import text_array
 
 ROW_CHUNK = 1024
 LEAF_CHUNK = 512
@@ -202,8 +205,11 @@ def contributions_udf(table: LeafTable):
 
 def explain(df: DataFrame, table: LeafTable, features_col: str = "FEATURES", out_col: str = "CONTRIBUTIONS"
             ) -> DataFrame:
-    """Add the contribution array for each row's input array."""
-    return df.withColumn(out_col, contributions_udf(table)(F.col(features_col)))
+    """Add the contribution array for each row's input, a vector or an array."""
+    inputs = F.col(features_col)
+    if isinstance(df.schema[features_col].dataType, VectorUDT):
+        inputs = vector_to_array(inputs)
+    return df.withColumn(out_col, contributions_udf(table)(inputs))
 
 
 def top_reasons(contrib: Column, names: Sequence[str], k: int = config.TOP_REASONS) -> Column:
@@ -212,7 +218,7 @@ def top_reasons(contrib: Column, names: Sequence[str], k: int = config.TOP_REASO
     Ordered by descending absolute value, ties in input order; the signed
     impact is rounded half-even to 4 places after ordering.
     """
-    name_arr = F.array(*[F.lit(n) for n in names])
+    name_arr = text_array(names)
     keyed = F.transform(
         contrib,
         lambda v, i: F.struct(

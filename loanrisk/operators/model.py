@@ -1,8 +1,8 @@
 """Boosted-tree default model: training, evaluation and the saved bundle.
 
-Model input is an ``array<double>`` (numerics, sentinel flag, one 0/1
-column per vocabulary entry) turned into an ML vector, so every tree split
-is a threshold on one input. The bundle saves the MLlib model with the
+Model input is a vector (numerics, sentinel flag, one 0/1 entry per
+vocabulary entry), sparse where that is shorter, so every tree split is a
+threshold on one input. The bundle saves the MLlib model with the
 vocabulary, medians, manifest and metrics as Parquet next to it; a run
 row is appended to a model-runs table.
 """
@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,22 +45,21 @@ class ModelBundle:
     def version(self) -> str:
         return self.metrics.get("TRAINED_ON", "")
 
-    def features(self) -> F.Column:
-        """The model input array of a prepared frame."""
-        return encode.feature_array(self.entries, self.numerics, self.extra)
+    def with_features(self, prepared: DataFrame) -> DataFrame:
+        """A prepared frame with the model input beside it, as ``FEATURES``."""
+        return encode.with_input_vector(prepared, self.entries, self.numerics, self.extra)
 
 
 def positive_probability(model: GBTClassificationModel, df: DataFrame, features_col: str = "FEATURES") -> DataFrame:
-    """Add ``P``, the positive-class probability, to a frame holding the input array."""
-    vec = df.withColumn("_vec", array_to_vector(F.col(features_col)))
-    scored = model.setFeaturesCol("_vec").setProbabilityCol("_prob").setRawPredictionCol("_raw") \
-        .setPredictionCol("_pred").transform(vec)
-    return scored.withColumn("P", vector_to_array("_prob")[1]).drop("_vec", "_prob", "_raw", "_pred")
+    """Add ``P``, the positive-class probability, to a frame holding the input vector."""
+    scored = model.setFeaturesCol(features_col).setProbabilityCol("_prob").setRawPredictionCol("_raw") \
+        .setPredictionCol("_pred").transform(df)
+    return scored.withColumn("P", vector_to_array("_prob")[1]).drop("_prob", "_raw", "_pred")
 
 
 def train_gbt(train: DataFrame, pos_weight: float, params: dict | None = None,
               features_col: str = "FEATURES", partitions: int | None = None) -> GBTClassificationModel:
-    """Fit the boosted trees on rows holding the input array and TARGET; defaulters weigh ``pos_weight``.
+    """Fit the boosted trees on rows holding the input vector and TARGET; defaulters weigh ``pos_weight``.
 
     The rows are spread over ``partitions``, by default as many as the cluster runs tasks at once.
     """
@@ -68,7 +67,7 @@ def train_gbt(train: DataFrame, pos_weight: float, params: dict | None = None,
     p.update(params or {})
     parts = partitions or train.sparkSession.sparkContext.defaultParallelism
     data = train.select(
-        array_to_vector(F.col(features_col)).alias("_vec"),
+        F.col(features_col).alias("_vec"),
         F.col(config.TARGET).cast("double").alias("_label"),
         F.when(F.col(config.TARGET) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("_weight"),
     ).repartition(parts)
@@ -103,8 +102,8 @@ def train_and_evaluate(prepared: DataFrame, split: DataFrame, entries: list[enco
     extra = list(extra or [])
     encode.check_filled(medians, numerics + extra)
     spark = prepared.sparkSession
-    rows = prepared.join(split.select(KEY, "PART"), KEY).select(
-        KEY, config.TARGET, "PART", encode.feature_array(entries, numerics, extra).alias("FEATURES")
+    rows = encode.with_input_vector(prepared.join(split.select(KEY, "PART"), KEY), entries, numerics, extra).select(
+        KEY, config.TARGET, "PART", "FEATURES"
     )
     train = rows.where(F.col("PART") == "train")
     counts = train.agg(

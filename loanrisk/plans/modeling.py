@@ -168,7 +168,7 @@ def score_frame(spark: SparkSession, frame: DataFrame, bundle: model.ModelBundle
     Scoring stays in the JVM (tree ensemble transform); only the Shapley
     contributions cross into Python, in Arrow batches.
     """
-    rows = frame.select(*key_cols, bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(frame).select(*key_cols, "FEATURES")
     scored = model.positive_probability(bundle.model, rows)
     explained = explain.explain(scored, leaf_table(spark, bundle_path, bundle))
     p = F.col("P")
@@ -193,7 +193,7 @@ def _valid_inputs(spark: SparkSession, tables_dir: str, valid: DataFrame | None
 def probability_of_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded model probability for each valid request."""
     bundle, _ = ensure_bundle(spark, tables_dir)
-    rows = _valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(_valid_inputs(spark, tables_dir)).select("request_id", "FEATURES")
     return model.positive_probability(bundle.model, rows).select("request_id", "P")
 
 
@@ -201,9 +201,9 @@ def shap_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapley contribution of every model input of every valid request, with the base value."""
     bundle, path = ensure_bundle(spark, tables_dir)
     table = leaf_table(spark, path, bundle)
-    rows = _valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(_valid_inputs(spark, tables_dir)).select("request_id", "FEATURES")
     explained = explain.explain(rows, table)
-    names = F.array(*[F.lit(n) for n in bundle.feature_names])
+    names = columns.text_array(bundle.feature_names)
     return explained.select("request_id", F.posexplode("CONTRIBUTIONS").alias("_i", "CONTRIBUTION")).select(
         "request_id",
         names[F.col("_i")].alias("FEATURE"),
@@ -215,7 +215,7 @@ def shap_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five strongest signed reasons behind each valid request's score."""
     bundle, path = ensure_bundle(spark, tables_dir)
-    rows = _valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(_valid_inputs(spark, tables_dir)).select("request_id", "FEATURES")
     explained = explain.explain(rows, leaf_table(spark, path, bundle))
     return explained.select("request_id", explain.top_reasons(F.col("CONTRIBUTIONS"), bundle.feature_names)
                             .alias("TOP_REASONS"))
@@ -318,7 +318,7 @@ def _split_of(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -
 def _validation_rows(spark: SparkSession, tables_dir: str, bundle: model.ModelBundle) -> DataFrame:
     prepared = q.prepared_table(spark, tables_dir)
     parts = _split_of(spark, tables_dir, bundle).where(F.col("PART") == "validation").select(KEY)
-    return prepared.join(parts, KEY).select(KEY, config.TARGET, bundle.features().alias("FEATURES"))
+    return bundle.with_features(prepared.join(parts, KEY)).select(KEY, config.TARGET, "FEATURES")
 
 
 def validation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,7 +477,7 @@ def score_requests_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame
     saved = f"{path}/calibration"
     if not table_exists(spark, saved):
         calibration.fit_calibration(validation_scores(spark, tables_dir)).write().overwrite().save(saved)
-    rows = _valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(_valid_inputs(spark, tables_dir)).select("request_id", "FEATURES")
     scored = model.positive_probability(bundle.model, rows).select("request_id", "P")
     return calibration.with_calibrated(scored, IsotonicRegressionModel.load(saved)).select(
         "request_id", "P", "CALIBRATED_P", columns.decision(F.col("CALIBRATED_P")).alias("DECISION"),
@@ -492,7 +492,7 @@ def replay_logged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle, _ = ensure_bundle(spark, tables_dir)
     log = drift.expand_prediction_log(tables.read_table(spark, tables_dir, "prediction_log"))
     filled = prepare.fill_categories(log).fillna(0, config.NUMERIC_FEATURES)
-    rows = requests.with_scoring_inputs(filled).select("model_version", "probability_of_default", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(requests.with_scoring_inputs(filled)).select("model_version", "probability_of_default", "FEATURES")
     old, new = F.col("probability_of_default"), F.col("P")
     return model.positive_probability(bundle.model, rows).groupBy(
         "model_version", columns.decision(old).alias("OLD_DECISION"), columns.decision(new).alias("NEW_DECISION")
@@ -520,8 +520,8 @@ def release_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         bundle, paths[name] = ensure_bundle(spark, tables_dir, with_history=name == "history")
         held_out = _split_of(spark, tables_dir, bundle).where(F.col("PART") == "validation").select(KEY)
         gaps = [c for c in bundle.extra if c in STORE_NUMERICS]
-        rows = prepare.fill_numeric(applicants.join(held_out, KEY), bundle.medians, gaps).select(
-            config.TARGET, segments.alias("segments"), bundle.features().alias("FEATURES"))
+        filled = prepare.fill_numeric(applicants.join(held_out, KEY), bundle.medians, gaps)
+        rows = bundle.with_features(filled).select(config.TARGET, segments.alias("segments"), "FEATURES")
         scores = model.positive_probability(bundle.model, rows).select("segments", config.TARGET, "P")
         scored.append(materialize(scores, new_path(spark, "held_out")).withColumn("MODEL", F.lit(name)))
     both = scored[0].unionByName(scored[1]).select(
@@ -572,7 +572,7 @@ def shap_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle, path = ensure_bundle(spark, tables_dir)
     table = leaf_table(spark, path, bundle)
     explained = explain.explain(_validation_rows(spark, tables_dir, bundle), table)
-    names = F.array(*[F.lit(n) for n in bundle.feature_names])
+    names = columns.text_array(bundle.feature_names)
     long = explained.select(F.posexplode("CONTRIBUTIONS").alias("POSITION", "_c"))
     return long.groupBy("POSITION").agg(
         F.avg(F.abs("_c")).alias("MEAN_ABS_CONTRIBUTION"),

@@ -63,7 +63,7 @@ def test_bundle_round_trip_is_bitwise(spark, trained):
 def test_contributions_add_up_on_requests(spark, trained):
     tables_dir, bundle, path = trained
     table = modeling.leaf_table(spark, path, bundle)
-    rows = modeling._valid_inputs(spark, tables_dir).select("request_id", bundle.features().alias("FEATURES"))
+    rows = bundle.with_features(modeling._valid_inputs(spark, tables_dir)).select("request_id", "FEATURES")
     out = explain.explain(model.positive_probability(bundle.model, rows), table).limit(200).collect()
     for r in out:
         assert table.base_value + sum(r["CONTRIBUTIONS"]) == pytest.approx(math.log(r["P"] / (1 - r["P"])), abs=1e-6)

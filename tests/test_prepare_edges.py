@@ -48,8 +48,9 @@ def test_unknown_gender_encodes_as_zeros(spark):
     )
     entries = [e for e in encode.vocabulary_entries(encode.category_vocabulary(prepared)) if e.column == "CODE_GENDER"]
     assert [e.encoded_name for e in entries] == ["CODE_GENDER_F", "CODE_GENDER_M", "CODE_GENDER_XNA"]
-    request = spark.createDataFrame([("Unknown",)], "CODE_GENDER string")
-    assert list(request.select(*encode.one_hot_columns(entries)).collect()[0]) == [0.0, 0.0, 0.0]
+    request = spark.createDataFrame([("Unknown", 0), (None, 0), ("M", 1)], f"CODE_GENDER string, {config.SENTINEL_FLAG} int")
+    found = encode.with_input_vector(request, entries, numerics=[]).collect()
+    assert [list(r["FEATURES"].toArray()) for r in found] == [[0, 0, 0, 0], [0, 0, 0, 0], [1, 0, 1, 0]]
 
 
 def test_split_quotas_and_class_weight(spark):
