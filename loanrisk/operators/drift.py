@@ -21,6 +21,7 @@ from loanrisk.functions.chi_square import chi_square_pvalue
 from loanrisk.functions.columns import drift_status, ks_pvalue, round4
 from loanrisk.operators.order_stats import running_totals
 from loanrisk.operators.prepare import feature_values
+from loanrisk.workspace import materialize, new_path
 
 LOG_FIELD_TYPES = {
     f: ("bigint" if f in config.INTEGER_REQUEST_FIELDS else "double" if f in config.NUMERIC_FEATURES else "string")
@@ -76,6 +77,21 @@ def side_samples(train: DataFrame, live: DataFrame, live_keys: DataFrame | None,
     )
 
 
+def value_counts(long_values: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows of each value of each feature as ``N``, nulls included, optionally per group.
+
+    They are written, so that the tests below read the samples once.
+    """
+    counts = long_values.groupBy(*group_cols, "FEATURE", "VALUE").agg(F.count("*").alias("N"))
+    return materialize(counts, new_path(long_values.sparkSession, "value_counts"))
+
+
+def sample_sizes(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """All rows (``N_ROWS``) and those with a value (``N_VALUES``) of each feature, from ``value_counts``."""
+    held = F.when(F.col("VALUE").isNotNull(), F.col("N")).otherwise(0)
+    return counts.groupBy(*group_cols, "FEATURE").agg(F.sum("N").alias("N_ROWS"), F.sum(held).alias("N_VALUES"))
+
+
 def ks_against_reference(train_long: DataFrame, live_long: DataFrame, group_cols: Sequence[str] = ()
                          ) -> DataFrame:
     """Exact two-sample KS of each live group against the training sample, per feature.
@@ -85,17 +101,14 @@ def ks_against_reference(train_long: DataFrame, live_long: DataFrame, group_cols
     ``(*group_cols, FEATURE, N_TRAIN, N_LIVE, KS_STATISTIC)`` for every
     (group, feature) with live values.
     """
+    return ks_of_counts(value_counts(train_long), value_counts(live_long, group_cols), group_cols)
+
+
+def ks_of_counts(train_counts: DataFrame, live_counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``ks_against_reference`` for samples given as ``value_counts``."""
     g = list(group_cols)
-    train_counts = (
-        train_long.where(F.col("VALUE").isNotNull())
-        .groupBy("FEATURE", "VALUE")
-        .agg(F.count(F.lit(1)).alias("_tn"))
-    )
-    live_counts = (
-        live_long.where(F.col("VALUE").isNotNull())
-        .groupBy(*g, "FEATURE", "VALUE")
-        .agg(F.count(F.lit(1)).alias("_ln"))
-    )
+    train_counts = train_counts.where(F.col("VALUE").isNotNull()).withColumnRenamed("N", "_tn")
+    live_counts = live_counts.where(F.col("VALUE").isNotNull()).withColumnRenamed("N", "_ln")
     live_values = live_counts.select("FEATURE", "VALUE").distinct()
     union = train_counts.join(live_values, ["FEATURE", "VALUE"], "full").fillna(0, subset=["_tn"])
     train_cdf = running_totals(union, ["FEATURE"], "VALUE", ["_tn"]).select(
@@ -138,13 +151,16 @@ def drift_of_values(reference: DataFrame, live: DataFrame, features: Sequence[st
                     minimum: int = config.DRIFT_MIN_ROWS, alpha: float = config.DRIFT_ALPHA) -> DataFrame:
     """The drift test with the reference side given as ``FEATURE, VALUE``."""
     spark = live.sparkSession
-    if live.count() < minimum:
+    live_counts = value_counts(feature_values(live, features))
+    size = sample_sizes(live_counts).first()
+    if (size.N_ROWS if size else 0) < minimum:
         return spark.createDataFrame([], DRIFT_SCHEMA)
-    ks = ks_against_reference(reference, feature_values(live, features))
+    train_counts = value_counts(reference)
+    ks = ks_of_counts(train_counts, live_counts)
     names = spark.createDataFrame([(f,) for f in features], "FEATURE string")
     if live_keys is not None:
         names = names.join(live_keys.select("FEATURE"), "FEATURE")
-    train_n = reference.groupBy("FEATURE").agg(F.count("VALUE").cast("bigint").alias("_ntr"))
+    train_n = sample_sizes(train_counts).select("FEATURE", F.col("N_VALUES").alias("_ntr"))
     tested = names.join(ks, "FEATURE", "left").join(train_n, "FEATURE", "left").select(
         "FEATURE",
         F.coalesce("N_TRAIN", "_ntr", F.lit(0)).cast("bigint").alias("N_TRAIN"),
@@ -189,26 +205,22 @@ def drift_by_group(train: DataFrame, live: DataFrame, group_col: str, live_keys:
     live_long = live.select(group_col, *[F.col(f).cast("double").alias(f) for f in features]).unpivot(
         [group_col], list(features), "FEATURE", "VALUE"
     )
-    ks = ks_against_reference(feature_values(train, features), live_long, [group_col])
-    sizes = live.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
-    live_n = live_long.groupBy(group_col, "FEATURE").agg(F.count("VALUE").cast("bigint").alias("_nl"))
-    train_n = feature_values(train, features).groupBy("FEATURE").agg(F.count("VALUE").cast("bigint").alias("_ntr"))
-    if live_keys is None:
-        cells = live_n.select(group_col, "FEATURE")
-    else:
-        cells = live_keys.select(group_col, "FEATURE")
+    train_counts, live_counts = value_counts(feature_values(train, features)), value_counts(live_long, [group_col])
+    ks = ks_of_counts(train_counts, live_counts, [group_col])
+    cells = sample_sizes(live_counts, [group_col])
+    train_n = sample_sizes(train_counts).select("FEATURE", F.col("N_VALUES").alias("_ntr"))
+    if live_keys is not None:
+        cells = cells.join(live_keys.select(group_col, "FEATURE"), [group_col, "FEATURE"])
     out = (
-        cells.join(sizes, group_col)
-        .join(live_n, [group_col, "FEATURE"], "left")
-        .join(train_n, "FEATURE", "left")
+        cells.join(train_n, "FEATURE", "left")
         .join(ks.drop("N_TRAIN", "N_LIVE"), [group_col, "FEATURE"], "left")
     )
-    enough = F.col("_rows") >= minimum
+    enough = F.col("N_ROWS") >= minimum
     out = out.select(
         group_col,
         "FEATURE",
         F.coalesce("_ntr", F.lit(0)).cast("bigint").alias("N_TRAIN"),
-        F.coalesce("_nl", F.lit(0)).cast("bigint").alias("N_LIVE"),
+        F.col("N_VALUES").alias("N_LIVE"),
         F.when(enough, F.col("KS_STATISTIC")).alias("KS_STATISTIC"),
         enough.alias("_enough"),
     )

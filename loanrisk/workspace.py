@@ -79,8 +79,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_path(spark: SparkSession, name: str) -> str:
-    """A path under the working folder that nothing else uses."""
-    return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+    """A new folder under the working folder for intermediate tables, deleted when the application ends."""
+    path = f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 @contextmanager
