@@ -18,8 +18,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones. The links
     end as stars around the smallest node of each component. Each round works
-    on tables only, and the number of rounds grows with the logarithm of the
-    longest chain.
+    on tables only, joined by shuffles so that no table passes through the driver,
+    and the number of rounds grows with the logarithm of the longest chain.
     """
     a, b = F.col("a"), F.col("b")
     edges = scratch.keep(
@@ -28,10 +28,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        edges = (both.join(least, "a").where(b > a)
+        edges = (both.join(least.hint("merge"), "a").where(b > a)
                  .select(b.alias("a"), F.col("m").alias("b")).distinct())
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (edges.join(least, "a")
+        edges = (edges.join(least.hint("merge"), "a")
                  .select(F.inline(F.array(F.struct(b.alias("a"), F.col("m").alias("b")),
                                           F.struct(a, F.col("m").alias("b")))))
                  .where(a != b).distinct())

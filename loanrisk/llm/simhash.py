@@ -128,17 +128,12 @@ def bucket_links(batches: Iterator[pa.RecordBatch], max_bits: int = MAX_BITS) ->
         yield from links(held)
 
 
-def fingerprint_links(prints: DataFrame, scratch: Scratch, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` that connect all fingerprints within ``max_bits`` (4 at most) of each other.
+def bucket_rows(prints: DataFrame) -> DataFrame:
+    """The rows of :func:`bucket_links` for all fingerprints that share a bucket with another one.
 
-    ``prints`` has distinct ``fingerprint`` values and the ``node`` that stands
-    for each. Fingerprints that are close are joined, if not always by a link
-    of their own: within a bucket only a tree of its links is returned. Buckets
-    over ``PART_ROWS`` rows are split, and every pair of parts is compared in
-    a task of its own.
+    Every fingerprint has 40 keys, which Spark's size estimates don't see. So the join is told to
+    shuffle: one side of it sent to all executors would first fill the driver.
     """
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits is {max_bits}; keys are laid out for 0 to {MAX_BITS}")
 
     def segment(i: int):
         return F.shiftrightunsigned("fingerprint", 8 * (i % SEGMENTS)).bitwiseAND(F.lit(255))
@@ -150,11 +145,24 @@ def fingerprint_links(prints: DataFrame, scratch: Scratch, max_bits: int = MAX_B
     parts = F.ceil(F.col("count") / PART_ROWS)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
     other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    rows = (keyed.join(shared, "bucket").withColumn("own", own).withColumn("other", other)
+    return (keyed.join(shared.hint("merge"), "bucket").withColumn("own", own).withColumn("other", other)
             .select("bucket", (F.greatest("own", "other") * 2**31 + F.least("own", "other")).alias("part"),
                     F.floor(F.col("bucket") / (len(KEY_OFFSETS) << 24)).alias("start"), "fingerprint", "node"))
+
+
+def fingerprint_links(prints: DataFrame, scratch: Scratch, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links ``a, b`` that connect all fingerprints within ``max_bits`` (4 at most) of each other.
+
+    ``prints`` has distinct ``fingerprint`` values and the ``node`` that stands
+    for each. Fingerprints that are close are joined, if not always by a link
+    of their own: within a bucket only a tree of its links is returned. Buckets
+    over ``PART_ROWS`` rows are split, and every pair of parts is compared in
+    a task of its own.
+    """
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits is {max_bits}; keys are laid out for 0 to {MAX_BITS}")
     return scratch.keep(
-        rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+        bucket_rows(prints).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
         .mapInArrow(lambda batches: bucket_links(batches, max_bits), "a long, b long"), "bucket-links")
 
 
@@ -170,9 +178,9 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     found = scratch.keep(fingerprints(docs, shingle_words), "fingerprints")
     nodes = scratch.keep(found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     joined = connected_components(fingerprint_links(nodes, scratch, max_bits), scratch)
-    groups = nodes.join(joined, "node", "left").select(
+    groups = nodes.join(joined.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return found.join(groups, "fingerprint").select(
+    return found.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

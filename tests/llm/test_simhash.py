@@ -6,9 +6,10 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from loanrisk.llm.scratch import Scratch
-from loanrisk.llm.simhash import fingerprint_links, keep_one_per_group, simhash_components, text_fingerprint
+from loanrisk.llm.simhash import bucket_rows, fingerprint_links, keep_one_per_group, simhash_components, text_fingerprint
 from loanrisk.llm.components import connected_components
 
 
@@ -63,6 +64,12 @@ def test_links_join_all_close_fingerprints(spark):
     assert found == plain_components(by_node)
 
 
+def test_keys_of_fingerprints_are_not_sent_to_every_executor(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    plan = bucket_rows(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(500)]
