@@ -192,4 +192,4 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Documents without near-duplicates: of each group the smallest ``doc_id`` stays, columns unchanged."""
     kept = simhash_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
