@@ -66,6 +66,13 @@ def test_matches_brute_force_shapley(small_model):
         assert np.allclose(fast, brute, atol=1e-12)
 
 
+def test_trees_share_tables_between_leaves(small_model):
+    model, table, _, _ = small_model
+    looked_up = sum(len(subtree) for subtree, _, _ in table.slots.values())
+    # A leaf of these trees has three splits above it; looked up one by one, eight leaves take up to 24 places.
+    assert looked_up <= 12 * len(model.treeWeights)
+
+
 def test_additivity_through_spark(spark, small_model):
     model, table, _, x = small_model
     df = spark.createDataFrame([(list(map(float, r)),) for r in x[:50]], "FEATURES array<double>")
