@@ -58,3 +58,10 @@ def test_scoring_has_one_vectorised_python_step(spark):
     scored = modeling.score_frame(spark, modeling._valid_inputs(spark, tables_dir), bundle, path, ["request_id"])
     text = plan_text(scored)
     assert text.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in text
+
+
+def test_published_model_is_loaded_once(spark):
+    found = [modeling.ensure_bundle(spark, data_dir("sf0.01"), params={"maxIter": 15}) for _ in range(2)]
+    assert found[0][0] is found[1][0]
+    tables = [modeling.leaf_table(spark, path, bundle) for bundle, path in found]
+    assert tables[0] is tables[1]
